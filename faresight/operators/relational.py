@@ -80,6 +80,18 @@ def asc_nulls_last(c: str | Column) -> Column:
     return col.asc_nulls_last()
 
 
+def hour_start(ts: Column) -> Column:
+    """Start of the clock hour of a zone-less timestamp, computed without any time zone."""
+    return F.make_timestamp_ntz(
+        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0)
+    )
+
+
+def month_text(ts: Column) -> Column:
+    """``YYYY-MM`` text of a timestamp; NULL for NULL."""
+    return F.date_format(ts, "yyyy-MM")
+
+
 def minutes_between(start: Column, end: Column) -> Column:
     """Fractional minutes from ``start`` to ``end``; negative when ``end`` is earlier."""
     return F.timestamp_diff("MICROSECOND", start, end) / F.lit(60_000_000.0)

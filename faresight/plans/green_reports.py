@@ -16,6 +16,7 @@ from faresight.functions.missing import nan_as_null, nan_to_null
 from faresight.operators.relational import (
     exact_sum,
     exact_sum_decimal,
+    hour_start,
     in_half_open,
     ts_literal,
 )
@@ -109,7 +110,7 @@ FROM green_trips WHERE total_amount < 0 AND {nan_null('total_amount')} IS NOT NU
 
 def pickups_per_zone_hour(trips: DataFrame) -> DataFrame:
     return trips.groupBy(
-        F.date_trunc("hour", _pickup()).cast("timestamp_ntz").alias("pickup_hour"), "PULocationID"
+        hour_start(_pickup()).alias("pickup_hour"), "PULocationID"
     ).agg(F.count(F.lit(1)).alias("trips"))
 
 
