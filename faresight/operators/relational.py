@@ -87,6 +87,22 @@ def hour_start(ts: Column) -> Column:
     )
 
 
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def ntz_to_instant(ts: Column) -> Column:
+    """The instant whose UTC reading equals a zone-less timestamp (for watermarks and windows).
+
+    Independent of the session time zone and order-preserving, so it can carry event time.
+    """
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts))
+
+
+def instant_to_ntz(ts: Column) -> Column:
+    """Inverse of :func:`ntz_to_instant`."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.lit(_EPOCH).cast("timestamp_ntz"))
+
+
 def month_text(ts: Column) -> Column:
     """``YYYY-MM`` text of a timestamp; NULL for NULL."""
     return F.date_format(ts, "yyyy-MM")
