@@ -36,9 +36,22 @@ def header_rows(lines: DataFrame) -> DataFrame:
     )
 
 
+def spread_for_parsing(lines: DataFrame) -> DataFrame:
+    """Spread lines over all task slots when the scan yields fewer partitions than slots.
+
+    Parsing and typing text is CPU-bound; a small input stored as one Parquet row group would
+    otherwise run in one task. Large inputs already scan as many partitions and are not
+    shuffled.
+    """
+    slots = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < slots:
+        return lines.repartition(slots)
+    return lines
+
+
 def data_rows(lines: DataFrame) -> DataFrame:
     """Every line after the header, with its fields (quotes removed) and 0-based ``index``."""
-    return lines.where(F.col("line_number") > 0).select(
+    return spread_for_parsing(lines.where(F.col("line_number") > 0)).select(
         "file_name",
         "line_number",
         (F.col("line_number") - 1).alias("index"),
@@ -79,17 +92,33 @@ def bind_declared(lines: DataFrame, declared: Mapping[str, str], extra: list[str
     bad_column``, one typed column per declared column (NULL when missing, absent from the
     header or untypable) and, for each ``extra`` (undeclared) column, its text with missing
     markers read as NULL. Undeclared columns are never checked.
+
+    The work is staged in separate projections (field text, typed value, first failing
+    position) so that each regular expression runs once per field.
     """
     columns = list(declared)
     extra = [c for c in (extra or []) if c not in declared]
     rows = with_header(lines, columns + extra)
-    texts = {c: field_text(c) for c in columns}
-    typed = {c: parse_as(texts[c], t) for c, t in declared.items()}
-    failing_positions = [F.when(texts[c].isNotNull() & typed[c].isNull(), F.col(_pos(c))) for c in columns]
-    first_bad = F.least(*failing_positions) if len(failing_positions) > 1 else failing_positions[0]
-    bad_column = F.when(F.col("width_ok"), F.get(F.col("header"), first_bad - 1))
-    is_bad = ~F.col("width_ok") | first_bad.isNotNull()
-    return rows.select(
+    base = ["file_name", "line_number", "index", "line", "header", "fields", "width_ok"]
+    positions = [_pos(c) for c in columns]
+    texts = rows.select(
+        *base, *positions, *[F.when(F.col("width_ok"), field_text(c)).alias(_text(c)) for c in columns + extra]
+    )
+    typed = texts.select(
+        *base,
+        *positions,
+        *[F.col(_text(c)) for c in columns + extra],
+        *[parse_as(F.col(_text(c)), t).alias(_value(c)) for c, t in declared.items()],
+    )
+    failing = [F.when(F.col(_text(c)).isNotNull() & F.col(_value(c)).isNull(), F.col(_pos(c))) for c in columns]
+    first_bad = F.least(*failing) if len(failing) > 1 else failing[0]
+    flagged = typed.select(
+        *base,
+        *[F.col(_value(c)) for c in columns],
+        *[F.col(_text(c)) for c in extra],
+        first_bad.alias("_first_bad"),
+    )
+    return flagged.select(
         "file_name",
         "line_number",
         "index",
@@ -97,13 +126,21 @@ def bind_declared(lines: DataFrame, declared: Mapping[str, str], extra: list[str
         "header",
         "fields",
         "width_ok",
-        is_bad.alias("is_bad"),
-        bad_column.alias("bad_column"),
-        *[F.when(F.col("width_ok"), typed[c]).alias(c) for c in columns],
-        *[F.when(F.col("width_ok"), field_text(c)).alias(c) for c in extra],
+        (~F.col("width_ok") | F.col("_first_bad").isNotNull()).alias("is_bad"),
+        F.when(F.col("width_ok"), F.get(F.col("header"), F.col("_first_bad") - 1)).alias("bad_column"),
+        *[F.col(_value(c)).alias(c) for c in columns],
+        *[F.col(_text(c)).alias(c) for c in extra],
     )
 
 
+def _text(column: str) -> str:
+    return f"_text_{column}"
+
+
+def _value(column: str) -> str:
+    return f"_value_{column}"
+
+
 def undeclared_columns(lines: DataFrame, declared: list[str]) -> list[str]:
     """Names in the files' headers that are not declared, in order of first appearance.
 

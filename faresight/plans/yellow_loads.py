@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,6 +84,9 @@ def typed_trips(lines: DataFrame, strict: bool = True) -> DataFrame:
     bound = bind_declared(lines, DECLARED, extra)
     extra_types = {}
     if extra:
+        # The undeclared columns' types depend on all their values: the lines are parsed once,
+        # kept (memory, spilling to disk) for the inference aggregate and the final write.
+        bound = bound.persist(StorageLevel.MEMORY_AND_DISK)
         flags = bound.where("width_ok").agg(
             *[F.struct(*inferred_type(F.col(c))).alias(c) for c in extra]
         ).first()
