@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -111,7 +112,10 @@ def bind_declared(lines: DataFrame, declared: Mapping[str, str], extra: list[str
         *[parse_as(F.col(_text(c)), t).alias(_value(c)) for c, t in declared.items()],
     )
     failing = [F.when(F.col(_text(c)).isNotNull() & F.col(_value(c)).isNull(), F.col(_pos(c))) for c in columns]
-    first_bad = F.least(*failing) if len(failing) > 1 else failing[0]
+    if not failing:
+        first_bad = F.lit(None).cast("int")
+    else:
+        first_bad = F.least(*failing) if len(failing) > 1 else failing[0]
     flagged = typed.select(
         *base,
         *[F.col(_value(c)) for c in columns],
@@ -170,6 +174,45 @@ def inferred_type(text: Column) -> tuple[Column, Column]:
     return all_bigint, all_double
 
 
+def _fail_on_bad(bound: DataFrame) -> DataFrame:
+    """Fail the running job at the first bad line (a filter, so it is never pruned away)."""
+    message = F.concat(
+        F.lit("untypable CSV line "), F.col("file_name"), F.lit(":"), F.col("line_number").cast("string"),
+        F.lit(" column "), F.coalesce(F.col("bad_column"), F.lit("<field count>")),
+    )
+    return bound.where(F.when(F.col("is_bad"), F.raise_error(message)).otherwise(F.lit(True)))
+
+
+def typed_rows(
+    lines: DataFrame, declared: Mapping[str, str], strict: bool = True, keep_undeclared: bool = True
+) -> DataFrame:
+    """Typed rows ``file_name, index``, the declared columns, then undeclared ones.
+
+    Undeclared columns (when kept) are typed bigint, double or string, whichever fits all their
+    non-missing values; one small aggregate decides, over lines parsed once and kept (memory,
+    spilling to disk) for the final result. With ``strict`` any bad line fails the job;
+    otherwise bad lines are left out.
+    """
+    extra = undeclared_columns(lines, list(declared)) if keep_undeclared else []
+    bound = bind_declared(lines, declared, extra)
+    extra_types = {}
+    if extra:
+        bound = bound.persist(StorageLevel.MEMORY_AND_DISK)
+        flags = bound.where("width_ok").agg(*[F.struct(*inferred_type(F.col(c))).alias(c) for c in extra]).first()
+        for c in extra:
+            all_bigint, all_double = flags[c][0], flags[c][1]
+            extra_types[c] = (
+                "double" if all_bigint is None else "bigint" if all_bigint else "double" if all_double else "string"
+            )
+    rows = _fail_on_bad(bound) if strict else bound.where(~F.col("is_bad"))
+    return rows.select(
+        "file_name",
+        "index",
+        *list(declared),
+        *[F.col(c).try_cast(extra_types[c]).alias(c) for c in extra],
+    )
+
+
 def type_name_of(all_bigint: Column, all_double: Column) -> Column:
     return (
         F.when(all_bigint.isNull(), F.lit("double"))

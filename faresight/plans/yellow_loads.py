@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +20,7 @@ from faresight.operators.csv_typing import (
     header_rows,
     inferred_type,
     type_name_of,
-    undeclared_columns,
+    typed_rows,
 )
 from faresight.operators.relational import bounded_broadcast, exact_sum, ts_literal
 from faresight.schemas import MISSING_MARKER_WORDS, YELLOW_COLUMNS, yellow_type
@@ -64,42 +63,12 @@ def validate_load(year, month, chunk_size) -> None:
 # ---------------------------------------------------------------- typed rows
 
 
-def _failing(bound: DataFrame) -> DataFrame:
-    """Fail the running job at the first bad line (a filter, so it is never pruned away)."""
-    message = F.concat(
-        F.lit("untypable yellow line "), F.col("file_name"), F.lit(":"), F.col("line_number").cast("string"),
-        F.lit(" column "), F.coalesce(F.col("bad_column"), F.lit("<field count>")),
-    )
-    return bound.where(F.when(F.col("is_bad"), F.raise_error(message)).otherwise(F.lit(True)))
-
-
 def typed_trips(lines: DataFrame, strict: bool = True) -> DataFrame:
     """Typed yellow rows: ``file_name, index``, the 18 declared columns, then undeclared ones.
 
-    Undeclared columns are typed bigint, double or string, whichever fits all their values
-    (one small aggregate decides). With ``strict`` any bad line fails the job; otherwise bad
-    lines are left out.
+    With ``strict`` any bad line fails the job; otherwise bad lines are left out.
     """
-    extra = undeclared_columns(lines, YELLOW_COLUMNS)
-    bound = bind_declared(lines, DECLARED, extra)
-    extra_types = {}
-    if extra:
-        # The undeclared columns' types depend on all their values: the lines are parsed once,
-        # kept (memory, spilling to disk) for the inference aggregate and the final write.
-        bound = bound.persist(StorageLevel.MEMORY_AND_DISK)
-        flags = bound.where("width_ok").agg(
-            *[F.struct(*inferred_type(F.col(c))).alias(c) for c in extra]
-        ).first()
-        for c in extra:
-            all_bigint, all_double = flags[c][0], flags[c][1]
-            extra_types[c] = "double" if all_bigint is None else "bigint" if all_bigint else "double" if all_double else "string"
-    rows = _failing(bound) if strict else bound.where(~F.col("is_bad"))
-    return rows.select(
-        "file_name",
-        "index",
-        *YELLOW_COLUMNS,
-        *[F.col(c).try_cast(extra_types[c]).alias(c) for c in extra],
-    )
+    return typed_rows(lines, DECLARED, strict=strict, keep_undeclared=True)
 
 
 def clean_trips(lines: DataFrame) -> DataFrame:

@@ -133,3 +133,33 @@ def test_append_keeps_duplicates(spark, sf001):
     feb = yl.typed_trips(yl.month_files(lines, 2021, 2)).count()
     assert result.count() == 2 * jan + feb
     assert result.where(F.col("file_name").contains("2021-02")).where(F.col("airport_fee").isNotNull()).count() == 0
+
+
+def test_csv_files_on_storage_read_like_the_table(spark, sf001, scratch_dir):
+    import gzip
+    import os
+
+    from faresight.sources.csv_files import monthly_pattern, read_csv_inferred, read_csv_typed
+
+    table = read_table(spark, sf001, "yellow_csv_lines")
+    by_file = {}
+    for r in table.orderBy("file_name", "line_number").collect():
+        by_file.setdefault(r.file_name, []).append(r.line)
+    os.makedirs(f"{scratch_dir}/csv")
+    for name, body in by_file.items():
+        data = ("\n".join(body) + "\n").encode()
+        with (gzip.open if name.endswith(".gz") else open)(f"{scratch_dir}/csv/{name}", "wb") as f:
+            f.write(data)
+    from_files = read_csv_typed(spark, monthly_pattern(f"{scratch_dir}/csv", 2021, 1), yl.DECLARED)
+    from_table = yl.typed_trips(yl.month_files(table, 2021, 1))
+    assert from_files.columns == from_table.columns
+    assert from_files.exceptAll(from_table).count() == 0 and from_table.exceptAll(from_files).count() == 0
+    inferred = read_csv_inferred(spark, monthly_pattern(f"{scratch_dir}/csv", 2021, 2))
+    types = dict(inferred.dtypes)
+    report = {
+        r.column_name: r.inferred_type
+        for r in yl.inferred_types(table).where("file_name = 'yellow_tripdata_2021-02_00000.csv.gz'").collect()
+    }
+    assert {c: types[c] for c in report} == report
+    assert types["tpep_pickup_datetime"] == "string"
+    assert inferred.count() == yl.clean_trips(yl.month_files(table, 2021, 2)).count()
