@@ -14,6 +14,23 @@ def nan_to_null(c: Column) -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
+def is_number(c: Column) -> Column:
+    """True for a value that is neither NULL nor NaN."""
+    return c.isNotNull() & ~F.isnan(c)
+
+
+def below(c: Column, bound: float, inclusive: bool = False) -> Column:
+    """``c < bound`` (or ``<=``). NaN sorts above every number in Spark, so it never qualifies,
+    and the plain comparison can be pushed down to the Parquet scan."""
+    limit = F.lit(float(bound))
+    return c <= limit if inclusive else c < limit
+
+
+def at_least(c: Column, bound: float) -> Column:
+    """``c >= bound`` for a number (NULL and NaN never qualify); the comparison is pushable."""
+    return (c >= F.lit(float(bound))) & ~F.isnan(c)
+
+
 def marker_to_null(c: Column, markers: list[str] | None = None) -> Column:
     """Text exactly equal to a missing marker becomes NULL (exact match, case and spaces kept)."""
     return F.when(~c.isin(markers if markers is not None else MISSING_MARKERS), c)

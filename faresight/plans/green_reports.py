@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from faresight.functions.missing import nan_as_null, nan_to_null
+from faresight.functions.missing import at_least, below, is_number, nan_as_null, nan_to_null
 from faresight.operators.relational import (
     exact_sum,
     exact_sum_decimal,
@@ -88,7 +88,7 @@ FROM green_trips GROUP BY 1
 def refunds_per_day(trips: DataFrame) -> DataFrame:
     """Trips with a negative amount charged (NULL and NaN are not refunds), per pickup date."""
     return (
-        trips.where(nan_to_null(F.col("total_amount")) < 0)
+        trips.where(below(F.col("total_amount"), 0.0))
         .groupBy(F.to_date(_pickup()).alias("pickup_date"))
         .agg(F.count(F.lit(1)).alias("refunds"), exact_sum(F.col("total_amount")).alias("refunded"))
     )
@@ -201,8 +201,8 @@ def longest_per_zone(trips: DataFrame, k: int) -> DataFrame:
         F.col("trip_distance").desc(), F.col("lpep_pickup_datetime").asc_nulls_last()
     )
     return (
-        trips.select("PULocationID", "lpep_pickup_datetime", nan_to_null(F.col("trip_distance")).alias("trip_distance"))
-        .where(F.col("trip_distance").isNotNull())
+        trips.where(is_number(F.col("trip_distance")))
+        .select("PULocationID", "lpep_pickup_datetime", "trip_distance")
         .withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= k)
         .select("PULocationID", "rank", "lpep_pickup_datetime", "trip_distance")
@@ -447,9 +447,9 @@ FROM green_trips GROUP BY 1
 
 
 def distance_outliers(trips: DataFrame, bound: float) -> DataFrame:
-    dist = nan_to_null(F.col("trip_distance"))
+    dist = F.col("trip_distance")
     return (
-        trips.where(dist >= F.lit(float(bound)))
+        trips.where(at_least(dist, bound))
         .groupBy("PULocationID")
         .agg(F.count(F.lit(1)).alias("outliers"), F.max(dist).alias("max_distance"))
     )

@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faresight.functions.missing import nan_to_null
+from faresight.functions.missing import below, nan_to_null
 from faresight.operators.relational import (
     asc_nulls_last,
     bounded_broadcast,
@@ -44,7 +44,7 @@ def count_short_trips(trips: DataFrame, lo, hi, max_distance: float) -> DataFram
     """One row ``count``: trips with ``lo <= pickup < hi`` and ``trip_distance <= max_distance``."""
     return trips.where(
         in_half_open(F.col("lpep_pickup_datetime"), lo, hi)
-        & (nan_to_null(F.col("trip_distance")) <= F.lit(float(max_distance)))
+        & below(F.col("trip_distance"), max_distance, inclusive=True)
     ).agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -75,7 +75,7 @@ def trips_under_bound(trips: DataFrame, bound: float) -> DataFrame:
     NULL and NaN distances never qualify; ties on distance go to the earlier pickup.
     """
     return (
-        trips.where(nan_to_null(F.col("trip_distance")) < F.lit(float(bound)))
+        trips.where(below(F.col("trip_distance"), bound))
         .select("lpep_pickup_datetime", "trip_distance")
         .orderBy(F.col("trip_distance").desc(), F.col("lpep_pickup_datetime").asc_nulls_last())
     )
