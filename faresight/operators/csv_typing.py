@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -174,13 +173,34 @@ def inferred_type(text: Column) -> tuple[Column, Column]:
     return all_bigint, all_double
 
 
-def _fail_on_bad(bound: DataFrame) -> DataFrame:
-    """Fail the running job at the first bad line (a filter, so it is never pruned away)."""
+def _checked_file_name(bound: DataFrame):
+    """``file_name``, failing the running job at a bad line.
+
+    The check sits in a projected value rather than a filter: a filter would be pushed below
+    the typing projections with every column's parsing inlined into its condition.
+    """
     message = F.concat(
         F.lit("untypable CSV line "), F.col("file_name"), F.lit(":"), F.col("line_number").cast("string"),
         F.lit(" column "), F.coalesce(F.col("bad_column"), F.lit("<field count>")),
     )
-    return bound.where(F.when(F.col("is_bad"), F.raise_error(message)).otherwise(F.lit(True)))
+    return F.when(F.col("is_bad"), F.raise_error(message)).otherwise(F.col("file_name")).alias("file_name")
+
+
+def infer_column_types(lines: DataFrame, columns: list[str]) -> dict[str, str]:
+    """Type of each named column over all files: bigint, double or string (double when empty).
+
+    One aggregate over the lines whose width matches their header; it only splits lines and
+    tests the named columns' texts, so it is much lighter than typing the declared columns.
+    """
+    if not columns:
+        return {}
+    rows = with_header(lines, columns).where("width_ok")
+    flags = rows.agg(*[F.struct(*inferred_type(field_text(c))).alias(c) for c in columns]).first()
+    types = {}
+    for c in columns:
+        all_bigint, all_double = flags[c][0], flags[c][1]
+        types[c] = "double" if all_bigint is None else "bigint" if all_bigint else "double" if all_double else "string"
+    return types
 
 
 def typed_rows(
@@ -189,27 +209,23 @@ def typed_rows(
     """Typed rows ``file_name, index``, the declared columns, then undeclared ones.
 
     Undeclared columns (when kept) are typed bigint, double or string, whichever fits all their
-    non-missing values; one small aggregate decides, over lines parsed once and kept (memory,
-    spilling to disk) for the final result. With ``strict`` any bad line fails the job;
+    non-missing values (:func:`infer_column_types`). With ``strict`` any bad line fails the job;
     otherwise bad lines are left out.
     """
     extra = undeclared_columns(lines, list(declared)) if keep_undeclared else []
+    extra_types = infer_column_types(lines, extra)
     bound = bind_declared(lines, declared, extra)
-    extra_types = {}
-    if extra:
-        bound = bound.persist(StorageLevel.MEMORY_AND_DISK)
-        flags = bound.where("width_ok").agg(*[F.struct(*inferred_type(F.col(c))).alias(c) for c in extra]).first()
-        for c in extra:
-            all_bigint, all_double = flags[c][0], flags[c][1]
-            extra_types[c] = (
-                "double" if all_bigint is None else "bigint" if all_bigint else "double" if all_double else "string"
-            )
-    rows = _fail_on_bad(bound) if strict else bound.where(~F.col("is_bad"))
+    return typed_columns(bound, declared, extra_types, strict)
+
+
+def typed_columns(bound: DataFrame, declared: Mapping[str, str], extra_types: Mapping[str, str], strict: bool) -> DataFrame:
+    """Final typed columns of :func:`bind_declared` output; bad lines fail the job or are left out."""
+    rows = bound if strict else bound.where(~F.col("is_bad"))
     return rows.select(
-        "file_name",
+        _checked_file_name(rows) if strict else F.col("file_name"),
         "index",
         *list(declared),
-        *[F.col(c).try_cast(extra_types[c]).alias(c) for c in extra],
+        *[F.col(c).try_cast(t).alias(c) for c, t in extra_types.items()],
     )
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +19,12 @@ from faresight.operators.csv_typing import (
     bind_declared,
     data_rows,
     header_rows,
+    infer_column_types,
     inferred_type,
     type_name_of,
+    typed_columns,
     typed_rows,
+    undeclared_columns,
 )
 from faresight.operators.relational import bounded_broadcast, exact_sum, ts_literal
 from faresight.schemas import MISSING_MARKER_WORDS, YELLOW_COLUMNS, yellow_type
@@ -151,15 +155,26 @@ def append_yellow_month(
 
 
 def split_good_and_bad(lines: DataFrame, good_table: str, quarantine_table: str) -> None:
-    """Write lines that type cleanly to ``good_table`` and bad lines to ``quarantine_table``."""
-    replace_table(typed_trips(lines, strict=False), good_table)
-    replace_table(bad_lines(lines), quarantine_table)
+    """Write lines that type cleanly to ``good_table`` and bad lines to ``quarantine_table``.
+
+    Lines are bound and typed once and kept (memory, spilling to disk) for both writes.
+    """
+    extra_types = infer_column_types(lines, undeclared_columns(lines, YELLOW_COLUMNS))
+    bound = bind_declared(lines, DECLARED, list(extra_types)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        replace_table(typed_columns(bound, DECLARED, extra_types, strict=False), good_table)
+        replace_table(_bad_of(bound), quarantine_table)
+    finally:
+        bound.unpersist()
+
+
+def _bad_of(bound: DataFrame) -> DataFrame:
+    return bound.where("is_bad").select("file_name", "line_number", "line", "bad_column")
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
     """``file_name, line_number, line, bad_column`` of every data line that cannot be typed."""
-    bound = bind_declared(lines, DECLARED)
-    return bound.where("is_bad").select("file_name", "line_number", "line", "bad_column")
+    return _bad_of(bind_declared(lines, DECLARED))
 
 
 def quarantine_bad_yellow_lines(

@@ -81,9 +81,8 @@ def _process_batch(paths: IngestPaths, progress: IngestProgress):
         if _exists(spark, paths.loaded_files):
             earlier = spark.read.parquet(paths.loaded_files).where(F.col("batch_id") < batch_id).select("file_name")
             lines = lines.join(earlier, "file_name", "left_anti")
-        lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+        bound = bind_declared(lines, DECLARED).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            bound = bind_declared(lines, DECLARED)
             good = bound.where(~F.col("is_bad")).select("file_name", "line_number", *YELLOW_COLUMNS)
             bad = bound.where("is_bad").select("file_name", "line_number", "line", "bad_column")
             files = lines.groupBy("file_name").agg(F.count(F.when(F.col("line_number") > 0, 1)).alias("data_lines"))
@@ -98,7 +97,7 @@ def _process_batch(paths: IngestPaths, progress: IngestProgress):
                 {"batch_id": batch_id, "files": loaded["files"], "lines": loaded["lines"] or 0, "rejected": rejected}
             )
         finally:
-            lines.unpersist()
+            bound.unpersist()
 
     return process
 
