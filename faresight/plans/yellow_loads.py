@@ -269,6 +269,11 @@ def yellow_row_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_index(_lines(spark, data_dir))
 
 
+YELLOW_ROW_INDEX_SQL = """
+SELECT file_name, line_number - 1 AS index, line FROM yellow_csv_lines WHERE line_number > 0
+"""
+
+
 def chunk_sizes(lines: DataFrame, n: int) -> DataFrame:
     """Rows in each consecutive chunk of ``n`` data lines of each file."""
     if n is None or int(n) < 1:
@@ -284,6 +289,12 @@ def yellow_chunk_sizes(spark: SparkSession, data_dir: str, n: int = DEFAULT_CHUN
     return chunk_sizes(_lines(spark, data_dir), n)
 
 
+YELLOW_CHUNK_SIZES_SQL = """
+SELECT file_name, CAST(floor((line_number - 1) / 100000) AS BIGINT) AS chunk, COUNT(*) AS rows
+FROM yellow_csv_lines WHERE line_number > 0 GROUP BY 1, 2
+"""
+
+
 def header_layouts(lines: DataFrame) -> DataFrame:
     """Each file's header compared with the declared column list."""
     declared = F.array(*[F.lit(c) for c in YELLOW_COLUMNS])

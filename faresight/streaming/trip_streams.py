@@ -21,6 +21,7 @@ from faresight.operators.relational import (
     instant_to_ntz,
     ntz_to_instant,
 )
+from faresight.plans.sqltext import exact_sum as exact_sum_sql
 from faresight.session import run_dir
 from faresight.sources.tables import table_path
 from faresight.sources.text_lines import single_file_glob
@@ -105,6 +106,14 @@ def streaming_hourly_zone_revenue(spark: SparkSession, data_dir: str, paths: Str
     return run_hourly_zone_revenue(spark, source, schema, paths)
 
 
+# Exact results of the drained streams, for checking (no row of a drained one-file stream is late).
+STREAMING_HOURLY_ZONE_REVENUE_SQL = f"""
+SELECT date_trunc('hour', lpep_pickup_datetime) AS window_start, PULocationID, COUNT(*) AS trips,
+       {exact_sum_sql('total_amount')} AS revenue
+FROM green_trips GROUP BY 1, 2
+"""
+
+
 # ---------------------------------------------------------------- daily counts
 
 
@@ -126,6 +135,12 @@ def streaming_daily_trip_counts(spark: SparkSession, data_dir: str, paths: Strea
     return run_daily_counts(spark, source, schema, paths)
 
 
+STREAMING_DAILY_TRIP_COUNTS_SQL = f"""
+SELECT CAST(lpep_pickup_datetime AS DATE) AS pickup_date, COUNT(*) AS trips, {exact_sum_sql('total_amount')} AS revenue
+FROM green_trips GROUP BY 1
+"""
+
+
 # ---------------------------------------------------------------- revenue per zone name
 
 
@@ -151,6 +166,12 @@ def streaming_zone_revenue(spark: SparkSession, data_dir: str, paths: StreamPath
     return run_zone_revenue(spark, source, schema, zones, paths)
 
 
+STREAMING_ZONE_REVENUE_SQL = f"""
+SELECT z.Zone, COUNT(*) AS trips, {exact_sum_sql('g.total_amount')} AS revenue
+FROM green_trips g JOIN taxi_zones z ON g.PULocationID = z.LocationID GROUP BY 1
+"""
+
+
 # ---------------------------------------------------------------- de-duplication
 
 

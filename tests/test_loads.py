@@ -124,3 +124,17 @@ def test_jdbc_round_trip_keeps_rows_and_case(spark, sf0001):
     assert normalize(back.orderBy("index").collect(), True) == normalize(expected.orderBy("index").collect(), True)
     again = gl.export_trips(spark, sf0001, target, "greenData_NOV25", chunk_size=7)
     assert again.count() == expected.count()
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_more_jobs_match_sql(spark, request, folder):
+    from faresight.plans import yellow_loads as yl
+
+    data_dir = request.getfixturevalue(folder)
+    con = duck(data_dir)
+    assert_same(gl.table_shapes(spark, data_dir), con, gl.TABLE_SHAPES_SQL)
+    assert_same(gl.green_column_profile(spark, data_dir), con, gl.GREEN_COLUMN_PROFILE_SQL)
+    assert_same(gl.dedupe_green_trips(spark, data_dir), con, gl.DEDUPE_GREEN_TRIPS_SQL)
+    assert_same(gl.partition_trips_by_month(spark, data_dir), con, gl.PARTITION_TRIPS_BY_MONTH_SQL)
+    assert_same(yl.yellow_row_index(spark, data_dir), con, yl.YELLOW_ROW_INDEX_SQL)
+    assert_same(yl.yellow_chunk_sizes(spark, data_dir), con, yl.YELLOW_CHUNK_SIZES_SQL)
