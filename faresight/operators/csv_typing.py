@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from faresight.functions.csv_text import csv_fields, fits_decimal, fits_plain_bigint, parse_as
 from faresight.functions.missing import marker_to_null
-from faresight.operators.relational import bounded_broadcast
+from faresight.operators.relational import materialized_broadcast
 
 # Upper bound on files whose headers are broadcast to the line scan; beyond it, a shuffle join.
 HEADER_BROADCAST_MAX_FILES = 500_000
@@ -76,7 +76,7 @@ def with_header(lines: DataFrame, columns: list[str]) -> DataFrame:
         *[F.array_position(F.col("header"), F.lit(c)).cast("int").alias(_pos(c)) for c in columns],
     )
     data = data_rows(lines)
-    joined = data.join(bounded_broadcast(headers, HEADER_BROADCAST_MAX_FILES), "file_name", "inner")
+    joined = data.join(materialized_broadcast(headers, HEADER_BROADCAST_MAX_FILES), "file_name", "inner")
     return joined.withColumn("width_ok", F.size("fields") == F.size("header"))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from faresight.functions.missing import nan_to_null
+from faresight.session import shared_dir
 
 # Lookups up to this many rows are broadcast to every task; larger ones are shuffle-joined.
 BROADCAST_MAX_ROWS = 2_000_000
@@ -68,6 +69,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return df
 
 
+def materialized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Compute a small derived table once, check its size and mark it for broadcast.
+
+    The table is checkpointed to reliable storage (``spark.checkpoint.dir``), so the size check
+    and the broadcast read the stored rows instead of recomputing them from a large input.
+    """
+    shared_dir(df.sparkSession)
+    return bounded_broadcast(df.checkpoint(eager=True), max_rows)
+
+
 def desc_nulls_first(c: str | Column) -> Column:
     """SQL ``DESC`` ordering: largest first, NULL before everything."""
     col = F.col(c) if isinstance(c, str) else c

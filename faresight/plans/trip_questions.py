@@ -26,7 +26,6 @@ from faresight.operators.relational import (
     exact_sum_decimal,
     in_half_open,
 )
-from faresight.plans.sqltext import exact_sum as exact_sum_sql
 from faresight.plans.sqltext import nan_null
 from faresight.sources.tables import read_table
 

@@ -26,7 +26,7 @@ from faresight.operators.csv_typing import (
     typed_rows,
     undeclared_columns,
 )
-from faresight.operators.relational import bounded_broadcast, exact_sum, ts_literal
+from faresight.operators.relational import exact_sum, materialized_broadcast
 from faresight.schemas import MISSING_MARKER_WORDS, YELLOW_COLUMNS, yellow_type
 from faresight.session import run_database
 from faresight.sinks import append_table, replace_table
@@ -316,7 +316,7 @@ def _matching_fields(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Header columns per file, and the fields of data lines whose width matches the header."""
     headers = header_rows(lines)
     columns = headers.select("file_name", F.posexplode("header").alias("position", "column_name"))
-    widths = bounded_broadcast(headers.select("file_name", F.size("header").alias("width")))
+    widths = materialized_broadcast(headers.select("file_name", F.size("header").alias("width")))
     fields = (
         data_rows(lines)
         .join(widths, "file_name", "inner")

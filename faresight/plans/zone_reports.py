@@ -20,7 +20,6 @@ from faresight.operators.relational import (
 )
 from faresight.session import run_database
 from faresight.sinks import replace_table
-from faresight.plans.sqltext import exact_sum as exact_sum_sql
 from faresight.plans.sqltext import nan_null
 from faresight.sources.tables import read_table
 
