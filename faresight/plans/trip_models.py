@@ -84,7 +84,7 @@ def tip_rows(trips: DataFrame) -> DataFrame:
 def tip_model(trips: DataFrame) -> DataFrame:
     spark = trips.sparkSession
     train, test = split_by_pickup(tip_rows(trips), TRAIN_PERIOD, TEST_PERIOD)
-    model = GBTRegressor(lossType="absolute", maxIter=40, maxDepth=5, seed=7).fit(train)
+    model = GBTRegressor(lossType="absolute", maxIter=20, stepSize=0.3, maxDepth=5, seed=7).fit(train)
     return _evaluate(spark, model, train, test)
 
 
@@ -119,7 +119,7 @@ def duration_rows(trips: DataFrame) -> DataFrame:
 def duration_model(trips: DataFrame) -> DataFrame:
     spark = trips.sparkSession
     train, test = split_by_pickup(duration_rows(trips), TRAIN_PERIOD, TEST_PERIOD)
-    model = GBTRegressor(lossType="absolute", maxIter=40, maxDepth=5, seed=7).fit(train)
+    model = GBTRegressor(lossType="absolute", maxIter=20, stepSize=0.3, maxDepth=5, seed=7).fit(train)
     return _evaluate(spark, model, train, test)
 
 
