@@ -3,10 +3,11 @@
 Each iteration joins the ranks to the out-edges (weights already divided by the source's
 total out-weight), sums contributions per target and adds the teleport and dangling mass. The
 dangling mass is one aggregate attached through a one-row join. A step reads the previous
-ranks three times, so every step's ranks are checkpointed (reliable storage under
-``spark.checkpoint.dir``): the plan stays the same size, the lineage is cut, and a lost
-executor recomputes at most one step. Every ``block`` steps the largest relative change of the
-last step decides whether to stop.
+ranks twice, so the ranks are checkpointed (reliable storage under ``spark.checkpoint.dir``)
+every ``block`` steps: the plan stays small, the lineage is cut, and a lost executor
+recomputes at most one block. The edges are stored once, partitioned by source node. After
+each block the largest relative change over the block decides whether to stop; it bounds the
+change of every step in it.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from faresight.session import shared_dir
 
 
-def _step(ranks: DataFrame, edges: DataFrame, dangling: DataFrame, n: int, d: float) -> DataFrame:
+def _step(ranks: DataFrame, nodes: DataFrame, edges: DataFrame, dangling: DataFrame, n: int, d: float) -> DataFrame:
     contributions = (
         edges.join(ranks, edges["src"] == ranks["node"], "inner")
         .groupBy(F.col("dst").alias("node"))
@@ -27,7 +28,7 @@ def _step(ranks: DataFrame, edges: DataFrame, dangling: DataFrame, n: int, d: fl
         ranks.join(dangling, "node", "left_semi").agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("dm"))
         .withColumn("_k", F.lit(1))
     )
-    base = ranks.select("node").withColumn("_k", F.lit(1)).join(F.broadcast(dangling_mass), "_k")
+    base = nodes.withColumn("_k", F.lit(1)).join(F.broadcast(dangling_mass), "_k")
     return base.join(contributions, "node", "left").select(
         "node",
         (F.lit((1 - d) / n) + F.lit(d) * (F.coalesce(F.col("c"), F.lit(0.0)) + F.col("dm") / F.lit(n))).alias("rank"),
@@ -37,9 +38,9 @@ def _step(ranks: DataFrame, edges: DataFrame, dangling: DataFrame, n: int, d: fl
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-10,
+    tolerance: float = 1e-9,
     max_iterations: int = 500,
-    block: int = 10,
+    block: int = 5,
 ) -> DataFrame:
     """Ranks of every node of ``edges (src, dst, weight)``; ranks sum to 1.
 
@@ -50,10 +51,18 @@ def pagerank(
     shared_dir(spark)
     weighted = edges.groupBy("src", "dst").agg(F.sum("weight").alias("w"))
     out = weighted.groupBy("src").agg(F.sum("w").alias("out_w"))
-    norm = weighted.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")).checkpoint()
-    nodes = norm.select(F.col("src").alias("node")).union(norm.select(F.col("dst").alias("node"))).distinct()
-    nodes = nodes.union(edges.select(F.col("src").alias("node"))).union(edges.select(F.col("dst").alias("node"))).distinct()
-    nodes = nodes.checkpoint()
+    norm = (
+        weighted.join(out, "src")
+        .select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
+        .repartition("src")
+        .checkpoint()
+    )
+    nodes = (
+        edges.select(F.col("src").alias("node"))
+        .union(edges.select(F.col("dst").alias("node")))
+        .distinct()
+        .checkpoint()
+    )
     n = nodes.count()
     dangling = nodes.join(out.where(F.col("out_w") > 0).select(F.col("src").alias("node")), "node", "left_anti").checkpoint()
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
@@ -61,9 +70,9 @@ def pagerank(
     while done < max_iterations:
         previous = ranks
         for _ in range(block):
-            previous = ranks
-            ranks = _step(ranks, norm, dangling, n, damping).checkpoint()
+            ranks = _step(ranks, nodes, norm, dangling, n, damping)
             done += 1
+        ranks = ranks.checkpoint()
         change = (
             ranks.join(previous.withColumnRenamed("rank", "old"), "node")
             .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")))

@@ -22,18 +22,34 @@ def table_shape(df: DataFrame, name: str | None = None) -> DataFrame:
     )
 
 
+def profile_with_rows(df: DataFrame) -> tuple[int, list[tuple]]:
+    """Row count and column profile rows of ``df`` from a single aggregate."""
+    row = df.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count(_present(f)).alias(f"c{i}") for i, f in enumerate(df.schema.fields)],
+    ).first()
+    profile = [
+        (i, f.name, row[f"c{i}"], f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)
+    ]
+    return row["_rows"], profile
+
+
+def _present(field):
+    c = F.col(f"`{field.name}`")
+    return nan_to_null(c) if isinstance(field.dataType, (DoubleType, FloatType)) else c
+
+
+def _counts(df: DataFrame) -> DataFrame:
+    return df.agg(*[F.count(_present(f)).alias(f"c{i}") for i, f in enumerate(df.schema.fields)])
+
+
 def column_profile(df: DataFrame) -> DataFrame:
     """``position, column_name, non_null, data_type`` for every column, in one pass.
 
     NaN counts as NULL; ``data_type`` is Spark's SQL type name (bigint, double, ...).
     """
     fields = df.schema.fields
-
-    def present(field):
-        c = F.col(f"`{field.name}`")
-        return nan_to_null(c) if isinstance(field.dataType, (DoubleType, FloatType)) else c
-
-    counts = df.agg(*[F.count(present(f)).alias(f"c{i}") for i, f in enumerate(fields)])
+    counts = _counts(df)
     entries = F.array(
         *[
             F.struct(
