@@ -527,3 +527,71 @@ WITH t AS (
 SELECT *, total_amount - parts_sum AS difference FROM t
 WHERE total_amount IS NULL OR abs(total_amount - parts_sum) > 0.005
 """
+
+
+# ---------------------------------------------------------------- speed and tip rate
+
+
+def speed_by_hour(trips: DataFrame, max_distance: float = 100.0, max_minutes: float = 300.0) -> DataFrame:
+    """Average speed (miles per hour) per pickup hour of day, a congestion profile.
+
+    Over plausible trips: ``0 < distance < max_distance`` and ``0 < duration <= max_minutes``.
+    The speed is total miles over total hours of the hour's trips (exact sums), so long trips
+    weigh in proportion to their time.
+    """
+    dist = F.col("trip_distance")
+    micros = F.timestamp_diff("MICROSECOND", F.col("lpep_pickup_datetime"), F.col("lpep_dropoff_datetime"))
+    plausible = (dist > 0) & below(dist, max_distance) & (micros > 0) & (micros <= F.lit(int(max_minutes * 60_000_000)))
+    return (
+        trips.where(plausible)
+        .groupBy(F.hour(_pickup()).cast("int").alias("hour"))
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            exact_sum_decimal(dist).alias("miles"),
+            F.sum(micros).alias("us"),
+        )
+        .select(
+            "hour",
+            "trips",
+            (F.col("miles").cast("double") / (F.col("us").cast("double") / F.lit(3_600_000_000.0))).alias("avg_mph"),
+        )
+    )
+
+
+def trip_speed_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return speed_by_hour(_green(spark, data_dir))
+
+
+TRIP_SPEED_BY_HOUR_SQL = """
+WITH t AS (
+  SELECT CAST(hour(lpep_pickup_datetime) AS INTEGER) AS hour, trip_distance AS d,
+         date_diff('microsecond', lpep_pickup_datetime, lpep_dropoff_datetime) AS us
+  FROM green_trips)
+SELECT hour, COUNT(*) AS trips,
+       CAST(SUM(CAST(d AS DECIMAL(24,6))) AS DOUBLE) / (CAST(SUM(us) AS DOUBLE) / 3600000000.0) AS avg_mph
+FROM t WHERE d > 0 AND d < 100 AND us > 0 AND us <= 18000000000 GROUP BY 1
+"""
+
+
+def card_tip_rate(trips: DataFrame) -> DataFrame:
+    """Per pickup zone, card-paid trips with a positive fare: tips as a share of fares."""
+    fare = F.col("fare_amount")
+    card = trips.where((F.col("payment_type") == 1) & (fare > 0) & ~F.isnan(fare))
+    sums = card.groupBy("PULocationID").agg(
+        F.count(F.lit(1)).alias("trips"),
+        exact_sum(fare).alias("fares"),
+        exact_sum(F.col("tip_amount")).alias("tips"),
+    )
+    return sums.select("PULocationID", "trips", "fares", "tips", (F.col("tips") / F.col("fares")).alias("tip_rate"))
+
+
+def tip_rate_by_pickup_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    return card_tip_rate(_green(spark, data_dir))
+
+
+TIP_RATE_BY_PICKUP_ZONE_SQL = f"""
+WITH s AS (
+  SELECT PULocationID, COUNT(*) AS trips, {exact_sum_sql('fare_amount')} AS fares, {exact_sum_sql('tip_amount')} AS tips
+  FROM green_trips WHERE payment_type = 1 AND fare_amount > 0 AND {nan_null('fare_amount')} IS NOT NULL GROUP BY 1)
+SELECT PULocationID, trips, fares, tips, tips / fares AS tip_rate FROM s
+"""

@@ -35,6 +35,8 @@ UNORDERED = [
     (zr.trips_with_zone_names, zr.TRIPS_WITH_ZONE_NAMES_SQL),
     (tq.short_trip_count, tq.SHORT_TRIP_COUNT_SQL),
     (tq.trip_answers, tq.TRIP_ANSWERS_SQL),
+    (gr.trip_speed_by_hour, gr.TRIP_SPEED_BY_HOUR_SQL),
+    (gr.tip_rate_by_pickup_zone, gr.TIP_RATE_BY_PICKUP_ZONE_SQL),
 ]
 
 ORDERED = [
