@@ -1,6 +1,6 @@
-"""Small builders for the reference SQL that states what a query returns.
+"""Small builders for the SQL that states what a query returns (its result SQL).
 
-The reference SQL runs in DuckDB over views of the same Parquet tables. NaN is detected through
+The result SQL runs in DuckDB over views of the same Parquet tables. NaN is detected through
 its text form, which behaves the same in projections and filters.
 """
 

@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB running the query's reference SQL on the same tables."""
+"""Compare a Spark result with DuckDB running the query's result SQL on the same tables."""
 
 import datetime as dt
 import math

@@ -1,4 +1,4 @@
-"""Trip questions and trip reports: Spark results equal the reference SQL run in DuckDB."""
+"""Trip questions and trip reports: Spark results equal the result SQL run in DuckDB."""
 
 import pytest
 
