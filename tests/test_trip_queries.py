@@ -51,14 +51,14 @@ ORDERED = [
 
 @pytest.mark.parametrize("job,sql", UNORDERED, ids=[j.__name__ for j, _ in UNORDERED])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_result_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same(job(spark, data_dir), duck(data_dir), sql)
 
 
 @pytest.mark.parametrize("job,sql", ORDERED, ids=[j.__name__ for j, _ in ORDERED])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql_in_order(spark, request, folder, job, sql):
+def test_matches_result_sql_in_order(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same(job(spark, data_dir), duck(data_dir), sql, ordered=True)
 
