@@ -230,6 +230,7 @@ def typed_columns(bound: DataFrame, declared: Mapping[str, str], extra_types: Ma
 
 
 def type_name_of(all_bigint: Column, all_double: Column) -> Column:
+    """Inferred type name from the two aggregate flags of :func:`inferred_type`."""
     return (
         F.when(all_bigint.isNull(), F.lit("double"))
         .when(all_bigint, F.lit("bigint"))

@@ -50,6 +50,7 @@ def exact_sum_decimal(c: Column) -> Column:
 
 
 def to_double(c: Column) -> Column:
+    """Cast a (decimal) sum back to double."""
     return c.cast("double")
 
 

@@ -11,10 +11,12 @@ from faresight.operators.relational import in_half_open, minutes_between
 
 
 def duration_minutes() -> Column:
+    """Trip duration in fractional minutes (negative when the drop-off is earlier)."""
     return minutes_between(F.col("lpep_pickup_datetime"), F.col("lpep_dropoff_datetime"))
 
 
 def pickup_time_features() -> dict[str, Column]:
+    """Hour, weekday and minute of day of the pickup, as doubles."""
     pickup = F.col("lpep_pickup_datetime")
     return {
         "hour": F.hour(pickup).cast("double"),
@@ -39,5 +41,6 @@ def assemble(df: DataFrame, features: dict[str, Column], label: Column | None =
 
 
 def split_by_pickup(df: DataFrame, train: tuple, test: tuple) -> tuple[DataFrame, DataFrame]:
+    """Rows picked up in the ``train`` and ``test`` half-open periods."""
     pickup = F.col("lpep_pickup_datetime")
     return df.where(in_half_open(pickup, *train)), df.where(in_half_open(pickup, *test))

@@ -21,6 +21,7 @@ QUANTILE_ACCURACY = 1_000  # rank error about n / accuracy, well inside the 1% b
 
 
 def distance_quantiles(trips: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Per pickup zone: distance count and approximate median and 90th percentile."""
     dist = nan_to_null(F.col("trip_distance"))
     return (
         trips.select("PULocationID", dist.alias("d"))
@@ -35,10 +36,12 @@ def distance_quantiles(trips: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> D
 
 
 def approx_distance_quantiles_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th percentile trip distance per pickup zone, within 1% rank error."""
     return distance_quantiles(read_table(spark, data_dir, "green_trips"))
 
 
 def distinct_pairs_per_day(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Per pickup date: exact trips and HyperLogLog estimate of distinct zone pairs."""
     both = F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull()
     pair = F.when(both, F.struct("PULocationID", "DOLocationID"))
     return trips.groupBy(F.to_date("lpep_pickup_datetime").alias("pickup_date")).agg(
@@ -47,6 +50,7 @@ def distinct_pairs_per_day(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def approx_distinct_zone_pairs_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (pickup, drop-off) zone pairs per day, within 5%."""
     return distinct_pairs_per_day(read_table(spark, data_dir, "green_trips"))
 
 
@@ -62,6 +66,7 @@ def heavy_zones(trips: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def approx_heavy_pickup_zones(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+    """Pickup zones holding at least ``share`` of all trips, with their trip counts."""
     return heavy_zones(read_table(spark, data_dir, "green_trips"), share)
 
 
@@ -77,4 +82,5 @@ def uniform_sample(trips: DataFrame, fraction: float = 0.01, seed: int = 17) ->
 
 
 def sample_green_trips(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    """A Bernoulli sample of green trips (each row kept with probability ``fraction``)."""
     return uniform_sample(read_table(spark, data_dir, "green_trips"), fraction, seed)

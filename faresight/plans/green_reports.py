@@ -39,6 +39,7 @@ def _green(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_summary(trips: DataFrame) -> DataFrame:
+    """Per pickup date: trips, miles, revenue and tips (NaN as NULL, exact sums)."""
     return (
         nan_as_null(trips)
         .groupBy(F.to_date(_pickup()).alias("pickup_date"))
@@ -65,6 +66,7 @@ FROM green_trips GROUP BY 1
 
 
 def surcharge_totals(trips: DataFrame) -> DataFrame:
+    """Per pickup date: congestion, central-district and improvement surcharges."""
     return trips.groupBy(F.to_date(_pickup()).alias("pickup_date")).agg(
         exact_sum(F.col("congestion_surcharge")).alias("congestion"),
         exact_sum(F.col("cbd_congestion_fee")).alias("cbd"),
@@ -95,6 +97,7 @@ def refunds_per_day(trips: DataFrame) -> DataFrame:
 
 
 def refund_trips_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunded trips (negative amount charged) and the money refunded per pickup date."""
     return refunds_per_day(_green(spark, data_dir))
 
 
@@ -109,6 +112,7 @@ FROM green_trips WHERE total_amount < 0 AND {nan_null('total_amount')} IS NOT NU
 
 
 def pickups_per_zone_hour(trips: DataFrame) -> DataFrame:
+    """Pickups per clock hour and pickup zone."""
     return trips.groupBy(
         hour_start(_pickup()).alias("pickup_hour"), "PULocationID"
     ).agg(F.count(F.lit(1)).alias("trips"))
@@ -126,6 +130,7 @@ FROM green_trips GROUP BY 1, 2
 
 
 def zone_pair_totals(trips: DataFrame) -> DataFrame:
+    """Trips and revenue per (pickup ID, drop-off ID) pair."""
     return trips.groupBy("PULocationID", "DOLocationID").agg(
         F.count(F.lit(1)).alias("trips"), exact_sum(F.col("total_amount")).alias("revenue")
     )
@@ -160,6 +165,7 @@ def duration_per_zone(trips: DataFrame) -> DataFrame:
 
 
 def trip_duration_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and largest trip duration in minutes per pickup zone."""
     return duration_per_zone(_green(spark, data_dir))
 
 
@@ -172,6 +178,7 @@ FROM green_trips GROUP BY 1
 
 
 def vendor_day_totals(trips: DataFrame) -> DataFrame:
+    """Trips, passengers and revenue per provider and pickup date."""
     return trips.groupBy("VendorID", F.to_date(_pickup()).alias("pickup_date")).agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum("passenger_count").alias("passengers"),
@@ -210,6 +217,7 @@ def longest_per_zone(trips: DataFrame, k: int) -> DataFrame:
 
 
 def longest_trips_per_zone(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` longest green trips of each pickup zone."""
     return longest_per_zone(_green(spark, data_dir), k)
 
 
@@ -240,6 +248,7 @@ def zone_share_of_day(trips: DataFrame) -> DataFrame:
 
 
 def zone_revenue_share_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pickup zone's revenue and share of its day's revenue."""
     return zone_share_of_day(_green(spark, data_dir))
 
 
@@ -278,6 +287,7 @@ def rolling_zone_revenue(trips: DataFrame, days: int = 7) -> DataFrame:
 
 
 def rolling_7day_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's trips and revenue over the seven days ending on each of its trip days."""
     return rolling_zone_revenue(_green(spark, data_dir), 7)
 
 
@@ -301,6 +311,7 @@ def busiest_hour(trips: DataFrame) -> DataFrame:
 
 
 def busiest_hour_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hour of day with most pickups per zone (ties to the earliest hour)."""
     return busiest_hour(_green(spark, data_dir))
 
 
@@ -337,6 +348,7 @@ def fare_per_mile(trips: DataFrame, bound: float = 100.0) -> DataFrame:
 
 
 def fare_per_mile_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fare per mile per pickup zone over trips under the outlier bound."""
     return fare_per_mile(_green(spark, data_dir))
 
 
@@ -355,6 +367,7 @@ FROM c GROUP BY 1
 
 
 def payment_tip_share(trips: DataFrame) -> DataFrame:
+    """Per payment type: trips, fares, tips and tips as a share of fares."""
     sums = trips.groupBy("payment_type").agg(
         F.count(F.lit(1)).alias("trips"),
         exact_sum(F.col("fare_amount")).alias("fares"),
@@ -364,6 +377,7 @@ def payment_tip_share(trips: DataFrame) -> DataFrame:
 
 
 def tip_share_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fares, tips and tip share per payment type."""
     return payment_tip_share(_green(spark, data_dir))
 
 
@@ -375,6 +389,7 @@ SELECT payment_type, trips, fares, tips, CASE WHEN fares <> 0 THEN tips / fares
 
 
 def passenger_distribution(trips: DataFrame) -> DataFrame:
+    """Trips and share of all trips per passenger count."""
     counts = trips.groupBy("passenger_count").agg(F.count(F.lit(1)).alias("trips"))
     total = F.sum("trips").over(Window.partitionBy())
     return counts.select("passenger_count", "trips", (F.col("trips") / total).alias("share"))
@@ -392,6 +407,7 @@ FROM green_trips GROUP BY 1
 
 
 def ratecode_totals(trips: DataFrame) -> DataFrame:
+    """Per rate code: trips, mean distance and revenue."""
     dist = nan_to_null(F.col("trip_distance"))
     return trips.groupBy("RatecodeID").agg(
         F.count(F.lit(1)).alias("trips"),
@@ -401,6 +417,7 @@ def ratecode_totals(trips: DataFrame) -> DataFrame:
 
 
 def ratecode_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, mean distance and revenue per rate code."""
     return ratecode_totals(_green(spark, data_dir))
 
 
@@ -413,6 +430,7 @@ FROM green_trips GROUP BY 1
 
 
 def held_share(trips: DataFrame) -> DataFrame:
+    """Per provider: trips, records held before sending (flag ``Y``) and their share."""
     held = F.count(F.when(F.col("store_and_fwd_flag") == "Y", 1))
     return trips.groupBy("VendorID").agg(F.count(F.lit(1)).alias("trips"), held.alias("held")).withColumn(
         "share", F.col("held") / F.col("trips")
@@ -420,6 +438,7 @@ def held_share(trips: DataFrame) -> DataFrame:
 
 
 def store_and_forward_share_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records held before sending, and their share, per provider."""
     return held_share(_green(spark, data_dir))
 
 
@@ -431,6 +450,7 @@ FROM green_trips GROUP BY 1
 
 
 def reversed_times(trips: DataFrame) -> DataFrame:
+    """Per provider: trips and those whose drop-off is before the pickup."""
     reversed_ = F.count(F.when(F.col("lpep_dropoff_datetime") < F.col("lpep_pickup_datetime"), 1))
     return trips.groupBy("VendorID").agg(F.count(F.lit(1)).alias("trips"), reversed_.alias("reversed"))
 
@@ -447,6 +467,7 @@ FROM green_trips GROUP BY 1
 
 
 def distance_outliers(trips: DataFrame, bound: float) -> DataFrame:
+    """Per pickup zone: trips at or above ``bound`` miles and the largest distance."""
     dist = F.col("trip_distance")
     return (
         trips.where(at_least(dist, bound))
@@ -456,6 +477,7 @@ def distance_outliers(trips: DataFrame, bound: float) -> DataFrame:
 
 
 def distance_outliers_by_zone(spark: SparkSession, data_dir: str, bound: float = 100.0) -> DataFrame:
+    """Trips at or above the outlier distance per pickup zone, with the largest distance."""
     return distance_outliers(_green(spark, data_dir), bound)
 
 
@@ -480,6 +502,7 @@ def month_position_counts(trips: DataFrame, lo, hi) -> DataFrame:
 
 
 def green_rows_outside_month(spark: SparkSession, data_dir: str, lo="2025-11-01", hi="2025-12-01") -> DataFrame:
+    """Trips picked up before, within and after the month, and with no pickup time."""
     return month_position_counts(_green(spark, data_dir), lo, hi)
 
 
@@ -508,6 +531,7 @@ def amount_mismatches(trips: DataFrame, parts: list[str], tolerance: float = 0.0
 
 
 def fare_total_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips whose amount charged differs from the sum of its parts by more than half a cent."""
     return amount_mismatches(_green(spark, data_dir), GREEN_AMOUNT_PARTS)
 
 
@@ -559,6 +583,7 @@ def speed_by_hour(trips: DataFrame, max_distance: float = 100.0, max_minutes: fl
 
 
 def trip_speed_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average speed per pickup hour of day over plausible trips."""
     return speed_by_hour(_green(spark, data_dir))
 
 
@@ -586,6 +611,7 @@ def card_tip_rate(trips: DataFrame) -> DataFrame:
 
 
 def tip_rate_by_pickup_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card tips as a share of fares per pickup zone."""
     return card_tip_rate(_green(spark, data_dir))
 
 

@@ -82,6 +82,7 @@ def tip_rows(trips: DataFrame) -> DataFrame:
 
 
 def tip_model(trips: DataFrame) -> DataFrame:
+    """Train the tip model on early-month rows; MAE on late-month rows and of the mean tip."""
     spark = trips.sparkSession
     train, test = split_by_pickup(tip_rows(trips), TRAIN_PERIOD, TEST_PERIOD)
     model = GBTRegressor(lossType="absolute", maxIter=20, stepSize=0.3, maxDepth=5, seed=7).fit(train)
@@ -97,6 +98,7 @@ def tip_amount_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duration_rows(trips: DataFrame) -> DataFrame:
+    """Plausible trips with duration features and the duration in minutes as label."""
     dist = nan_to_null(F.col("trip_distance"))
     fare = nan_to_null(F.col("fare_amount"))
     minutes = duration_minutes()
@@ -117,6 +119,7 @@ def duration_rows(trips: DataFrame) -> DataFrame:
 
 
 def duration_model(trips: DataFrame) -> DataFrame:
+    """Train the duration model on early-month rows; MAE on late-month rows and of the mean."""
     spark = trips.sparkSession
     train, test = split_by_pickup(duration_rows(trips), TRAIN_PERIOD, TEST_PERIOD)
     model = GBTRegressor(lossType="absolute", maxIter=20, stepSize=0.3, maxDepth=5, seed=7).fit(train)
@@ -181,6 +184,7 @@ def fare_scores(trips: DataFrame, threshold: float = 5.0) -> DataFrame:
 
 
 def fare_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Robust fare anomaly score of every green trip given distance, duration and zone."""
     return fare_scores(read_table(spark, data_dir, "green_trips"))
 
 
@@ -216,4 +220,5 @@ def demand_clusters(trips: DataFrame, k: int = 5, min_trips: int = 1) -> DataFra
 
 
 def zone_demand_clusters(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Pickup zones clustered by the shape of their hourly demand."""
     return demand_clusters(read_table(spark, data_dir, "green_trips"), k)

@@ -54,6 +54,7 @@ def short_trip_count(
     hi=SHORT_TRIP_PERIOD[1],
     max_distance: float = SHORT_TRIP_MAX_DISTANCE,
 ) -> DataFrame:
+    """Trips picked up in ``[lo, hi)`` with distance at most ``max_distance``."""
     return count_short_trips(read_table(spark, data_dir, "green_trips"), lo, hi, max_distance)
 
 
@@ -81,6 +82,7 @@ def trips_under_bound(trips: DataFrame, bound: float) -> DataFrame:
 
 
 def longest_trips(spark: SparkSession, data_dir: str, bound: float = OUTLIER_DISTANCE) -> DataFrame:
+    """Trips under the outlier bound with pickup time and distance, longest first."""
     return trips_under_bound(read_table(spark, data_dir, "green_trips"), bound)
 
 
@@ -102,6 +104,7 @@ def longest_trip_day_of(trips: DataFrame, bound: float) -> DataFrame:
 
 
 def longest_trip_day(spark: SparkSession, data_dir: str, bound: float = OUTLIER_DISTANCE) -> DataFrame:
+    """Pickup day and distance of the longest trip under the outlier bound."""
     return longest_trip_day_of(read_table(spark, data_dir, "green_trips"), bound)
 
 
@@ -142,6 +145,7 @@ def zone_revenue_on_day(trips: DataFrame, zones: DataFrame, day) -> DataFrame:
 
 
 def revenue_by_pickup_zone(spark: SparkSession, data_dir: str, day=REVENUE_DAY) -> DataFrame:
+    """Amount charged per pickup zone name on ``day``, largest first."""
     return zone_revenue_on_day(
         read_table(spark, data_dir, "green_trips"), read_table(spark, data_dir, "taxi_zones"), day
     )
@@ -193,6 +197,7 @@ def largest_tips_from_zone(trips: DataFrame, zones: DataFrame, pickup_zone: str)
 
 
 def largest_tip_by_dropoff_zone(spark: SparkSession, data_dir: str, zone: str = TIP_PICKUP_ZONE) -> DataFrame:
+    """Largest single tip per drop-off zone name for trips from ``zone``, largest first."""
     return largest_tips_from_zone(
         read_table(spark, data_dir, "green_trips"), read_table(spark, data_dir, "taxi_zones"), zone
     )
@@ -240,6 +245,7 @@ def answer_row(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def trip_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four trip questions answered together in one row."""
     return answer_row(read_table(spark, data_dir, "green_trips"), read_table(spark, data_dir, "taxi_zones"))
 
 

@@ -56,6 +56,7 @@ def month_files(lines: DataFrame, year: int, month: int) -> DataFrame:
 
 
 def validate_load(year, month, chunk_size) -> None:
+    """Reject a missing year, a month outside 1-12 or a chunk size below 1."""
     if year is None:
         raise BadInputError("year is required")
     if month is None or not 1 <= int(month) <= 12:
@@ -208,6 +209,7 @@ def file_reconciliation(lines: DataFrame) -> DataFrame:
 
 
 def yellow_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per yellow file: data lines, loaded lines and rejected lines."""
     return file_reconciliation(_lines(spark, data_dir))
 
 
@@ -234,6 +236,7 @@ def rows_outside_month(lines: DataFrame) -> DataFrame:
 
 
 def yellow_rows_outside_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file month: clean rows, rows picked up outside the month, earliest and latest pickup."""
     return rows_outside_month(_lines(spark, data_dir))
 
 
@@ -254,6 +257,7 @@ def daily_trips_by_color(lines: DataFrame, green: DataFrame) -> DataFrame:
 
 
 def yellow_green_daily_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and revenue per pickup date for yellow and green trips side by side."""
     return daily_trips_by_color(_lines(spark, data_dir), read_table(spark, data_dir, "green_trips"))
 
 
@@ -266,6 +270,7 @@ def row_index(lines: DataFrame) -> DataFrame:
 
 
 def yellow_row_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every yellow data line with its 0-based position in its file."""
     return row_index(_lines(spark, data_dir))
 
 
@@ -286,6 +291,7 @@ def chunk_sizes(lines: DataFrame, n: int) -> DataFrame:
 
 
 def yellow_chunk_sizes(spark: SparkSession, data_dir: str, n: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
+    """Data lines in each consecutive chunk of ``n`` lines of each yellow file."""
     return chunk_sizes(_lines(spark, data_dir), n)
 
 
@@ -309,6 +315,7 @@ def header_layouts(lines: DataFrame) -> DataFrame:
 
 
 def yellow_header_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each yellow file's header compared with the declared column list."""
     return header_layouts(_lines(spark, data_dir))
 
 
@@ -342,6 +349,7 @@ def marker_counts(lines: DataFrame) -> DataFrame:
 
 
 def missing_marker_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Empty and missing-marker fields per yellow file and column."""
     return marker_counts(_lines(spark, data_dir))
 
 
@@ -360,4 +368,5 @@ def inferred_types(lines: DataFrame) -> DataFrame:
 
 
 def infer_yellow_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type a load without declared types would infer, per yellow file and column."""
     return inferred_types(_lines(spark, data_dir))

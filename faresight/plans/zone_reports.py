@@ -30,6 +30,7 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def borough_totals(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips and revenue per pickup borough (pre-aggregated per zone ID)."""
     per_id = trips.groupBy("PULocationID").agg(
         F.count(F.lit(1)).alias("n"), exact_sum_decimal(F.col("total_amount")).alias("amount")
     )
@@ -75,6 +76,7 @@ def top_name_pairs(trips: DataFrame, zones: DataFrame, k: int) -> DataFrame:
 
 
 def top_zone_pairs_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` pickup and drop-off zone name pairs earning most."""
     return top_name_pairs(*_inputs(spark, data_dir), k)
 
 
@@ -156,6 +158,7 @@ def unmatched_ids(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def unmatched_zone_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per pickup or drop-off zone ID that has no lookup row."""
     return unmatched_ids(*_inputs(spark, data_dir))
 
 
@@ -186,6 +189,7 @@ def airfield_totals(trips: DataFrame, zones: DataFrame, service_zone: str = "Air
 
 
 def airfield_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and revenue to and from airfield zones, per direction and zone."""
     return airfield_totals(*_inputs(spark, data_dir))
 
 
@@ -217,6 +221,7 @@ def lookup_conflicts(zones: DataFrame) -> DataFrame:
 
 
 def zone_lookup_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookup rows whose ID repeats or whose name is shared by several IDs."""
     return lookup_conflicts(read_table(spark, data_dir, "taxi_zones"))
 
 

@@ -137,6 +137,7 @@ def loaded_rows(spark: SparkSession, paths: IngestPaths) -> DataFrame:
 
 
 def quarantined_lines(spark: SparkSession, paths: IngestPaths) -> DataFrame:
+    """The quarantine table: lines that failed typing, with the first bad column."""
     if not _exists(spark, paths.quarantine):
         return spark.createDataFrame([], QUARANTINE_SCHEMA)
     return spark.read.parquet(paths.quarantine).select(*QUARANTINE_SCHEMA.fieldNames())

@@ -50,6 +50,7 @@ def trip_stream(spark: SparkSession, source: str, schema, max_files_per_trigger:
 
 
 def run_until_drained(query) -> None:
+    """Wait for an ``availableNow`` query to finish; re-raise its failure."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -91,6 +92,7 @@ def hourly_zone_revenue(trips: DataFrame, lateness: str = "2 hours") -> DataFram
 
 
 def run_hourly_zone_revenue(spark: SparkSession, source: str, schema, paths: StreamPaths) -> DataFrame:
+    """Run the hourly revenue stream until drained; return the latest window values."""
     _run_update(hourly_zone_revenue(trip_stream(spark, source, schema)), paths, "hourly_zone_revenue")
     return read_latest(spark, paths.output, ["window_start", "PULocationID"], ["trips", "revenue"])
 
@@ -101,6 +103,7 @@ def _green_source(spark: SparkSession, data_dir: str):
 
 
 def streaming_hourly_zone_revenue(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Hourly trips and revenue per pickup zone over a stream of green trips."""
     source, schema = _green_source(spark, data_dir)
     paths = paths or StreamPaths.under(run_dir(spark, "streaming_hourly_zone_revenue"))
     return run_hourly_zone_revenue(spark, source, schema, paths)
@@ -125,11 +128,13 @@ def daily_counts(trips: DataFrame) -> DataFrame:
 
 
 def run_daily_counts(spark: SparkSession, source: str, schema, paths: StreamPaths) -> DataFrame:
+    """Run the daily count stream until drained; return the latest values."""
     _run_update(daily_counts(trip_stream(spark, source, schema)), paths, "daily_trip_counts")
     return read_latest(spark, paths.output, ["pickup_date"], ["trips", "revenue"])
 
 
 def streaming_daily_trip_counts(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Running trips and revenue per pickup date over a stream of green trips."""
     source, schema = _green_source(spark, data_dir)
     paths = paths or StreamPaths.under(run_dir(spark, "streaming_daily_trip_counts"))
     return run_daily_counts(spark, source, schema, paths)
@@ -155,11 +160,13 @@ def zone_revenue(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def run_zone_revenue(spark: SparkSession, source: str, schema, zones: DataFrame, paths: StreamPaths) -> DataFrame:
+    """Run the zone revenue stream until drained; return the latest values."""
     _run_update(zone_revenue(trip_stream(spark, source, schema), zones), paths, "zone_revenue")
     return read_latest(spark, paths.output, ["Zone"], ["trips", "revenue"])
 
 
 def streaming_zone_revenue(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Running trips and revenue per pickup zone name over a stream of green trips."""
     source, schema = _green_source(spark, data_dir)
     zones = spark.read.parquet(table_path(data_dir, "taxi_zones"))
     paths = paths or StreamPaths.under(run_dir(spark, "streaming_zone_revenue"))
@@ -199,6 +206,7 @@ def run_dedupe(spark: SparkSession, source: str, schema, paths: StreamPaths) ->
 
 
 def streaming_trip_dedupe(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
+    """Green trips streamed into a sink without repeats seen within one hour."""
     source, schema = _green_source(spark, data_dir)
     paths = paths or StreamPaths.under(run_dir(spark, "streaming_trip_dedupe"))
     return run_dedupe(spark, source, schema, paths)
