@@ -89,3 +89,40 @@ def test_incremental_ingest_loads_each_file_once(spark, sf001, scratch_dir):
     assert got.exceptAll(expected).count() == 0
     bad = {(r.file_name, r.line_number) for r in quarantined_lines(spark, paths).collect()}
     assert bad == {(r.file_name, r.line_number) for r in yl.bad_lines(table).collect()}
+
+
+def test_hourly_windows_over_several_files_within_lateness_bound(spark, sf001, scratch_dir):
+    import datetime as dt
+
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(f"{sf001}/green_trips.parquet")
+    n = table.num_rows
+    landing = f"{scratch_dir}/landing"
+    os.makedirs(landing)
+    pieces = 6
+    for i in range(pieces):
+        lo, hi = i * n // pieces, (i + 1) * n // pieces
+        path = f"{landing}/part_{i:02d}.parquet"
+        pq.write_table(table.slice(lo, hi - lo), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    paths = ts.StreamPaths.under(f"{scratch_dir}/hourly")
+    got = {
+        (r.window_start, r.PULocationID): r.trips
+        for r in ts.run_hourly_zone_revenue(spark, landing, spark.read.parquet(landing).schema, paths).collect()
+    }
+    pickups = table.column("lpep_pickup_datetime").to_pylist()
+    zones = table.column("PULocationID").to_pylist()
+    exact, late_windows, running_max = {}, set(), None
+    for pickup, zone in zip(pickups, zones):
+        key = (pickup.replace(minute=0, second=0, microsecond=0), zone)
+        exact[key] = exact.get(key, 0) + 1
+        if running_max is not None and pickup < running_max - dt.timedelta(hours=2):
+            late_windows.add(key)
+        running_max = pickup if running_max is None else max(running_max, pickup)
+    for key, count in exact.items():
+        if key in late_windows:
+            assert got.get(key, 0) <= count
+        else:
+            assert got.get(key) == count, key
+    assert set(got) <= set(exact)
