@@ -64,6 +64,11 @@ def _pos(column: str) -> str:
     return f"_pos_{column}"
 
 
+def _ref(name: str) -> Column:
+    """A column reference by exact name (header names may hold dots, spaces or backquotes)."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def with_header(lines: DataFrame, columns: list[str]) -> DataFrame:
     """Data rows joined with their file's header and the header position of each column.
 
@@ -82,7 +87,7 @@ def with_header(lines: DataFrame, columns: list[str]) -> DataFrame:
 
 def field_text(column: str) -> Column:
     """Text of ``column`` in a row of :func:`with_header`, missing markers read as NULL."""
-    return marker_to_null(F.get(F.col("fields"), F.col(_pos(column)) - 1))
+    return marker_to_null(F.get(F.col("fields"), _ref(_pos(column)) - 1))
 
 
 def bind_declared(lines: DataFrame, declared: Mapping[str, str], extra: list[str] | None = None) -> DataFrame:
@@ -100,25 +105,25 @@ def bind_declared(lines: DataFrame, declared: Mapping[str, str], extra: list[str
     extra = [c for c in (extra or []) if c not in declared]
     rows = with_header(lines, columns + extra)
     base = ["file_name", "line_number", "index", "line", "header", "fields", "width_ok"]
-    positions = [_pos(c) for c in columns]
+    positions = [_ref(_pos(c)) for c in columns]
     texts = rows.select(
         *base, *positions, *[F.when(F.col("width_ok"), field_text(c)).alias(_text(c)) for c in columns + extra]
     )
     typed = texts.select(
         *base,
         *positions,
-        *[F.col(_text(c)) for c in columns + extra],
-        *[parse_as(F.col(_text(c)), t).alias(_value(c)) for c, t in declared.items()],
+        *[_ref(_text(c)) for c in columns + extra],
+        *[parse_as(_ref(_text(c)), t).alias(_value(c)) for c, t in declared.items()],
     )
-    failing = [F.when(F.col(_text(c)).isNotNull() & F.col(_value(c)).isNull(), F.col(_pos(c))) for c in columns]
+    failing = [F.when(_ref(_text(c)).isNotNull() & _ref(_value(c)).isNull(), _ref(_pos(c))) for c in columns]
     if not failing:
         first_bad = F.lit(None).cast("int")
     else:
         first_bad = F.least(*failing) if len(failing) > 1 else failing[0]
     flagged = typed.select(
         *base,
-        *[F.col(_value(c)) for c in columns],
-        *[F.col(_text(c)) for c in extra],
+        *[_ref(_value(c)) for c in columns],
+        *[_ref(_text(c)) for c in extra],
         first_bad.alias("_first_bad"),
     )
     return flagged.select(
@@ -131,8 +136,8 @@ def bind_declared(lines: DataFrame, declared: Mapping[str, str], extra: list[str
         "width_ok",
         (~F.col("width_ok") | F.col("_first_bad").isNotNull()).alias("is_bad"),
         F.when(F.col("width_ok"), F.get(F.col("header"), F.col("_first_bad") - 1)).alias("bad_column"),
-        *[F.col(_value(c)).alias(c) for c in columns],
-        *[F.col(_text(c)).alias(c) for c in extra],
+        *[_ref(_value(c)).alias(c) for c in columns],
+        *[_ref(_text(c)).alias(c) for c in extra],
     )
 
 
@@ -195,10 +200,10 @@ def infer_column_types(lines: DataFrame, columns: list[str]) -> dict[str, str]:
     if not columns:
         return {}
     rows = with_header(lines, columns).where("width_ok")
-    flags = rows.agg(*[F.struct(*inferred_type(field_text(c))).alias(c) for c in columns]).first()
+    flags = rows.agg(*[F.struct(*inferred_type(field_text(c))).alias(f"_flags_{i}") for i, c in enumerate(columns)]).first()
     types = {}
-    for c in columns:
-        all_bigint, all_double = flags[c][0], flags[c][1]
+    for i, c in enumerate(columns):
+        all_bigint, all_double = flags[f"_flags_{i}"][0], flags[f"_flags_{i}"][1]
         types[c] = "double" if all_bigint is None else "bigint" if all_bigint else "double" if all_double else "string"
     return types
 
@@ -224,8 +229,8 @@ def typed_columns(bound: DataFrame, declared: Mapping[str, str], extra_types: Ma
     return rows.select(
         _checked_file_name(rows) if strict else F.col("file_name"),
         "index",
-        *list(declared),
-        *[F.col(c).try_cast(t).alias(c) for c, t in extra_types.items()],
+        *[_ref(c) for c in declared],
+        *[_ref(c).try_cast(t).alias(c) for c, t in extra_types.items()],
     )
 
 

@@ -163,3 +163,20 @@ def test_csv_files_on_storage_read_like_the_table(spark, sf001, scratch_dir):
     assert {c: types[c] for c in report} == report
     assert types["tpep_pickup_datetime"] == "string"
     assert inferred.count() == yl.clean_trips(yl.month_files(table, 2021, 2)).count()
+
+
+def test_odd_header_names_are_kept(spark):
+    from faresight.operators.csv_typing import typed_rows
+
+    # Made-up file whose header has a dotted name, an empty name and a quoted name.
+    lines = spark.createDataFrame(
+        [("f.csv", 0, 'a,b.c,,"d e"'), ("f.csv", 1, "1,2.5,x,y"), ("f.csv", 2, "2,NA,,z")],
+        "file_name string, line_number bigint, line string",
+    )
+    rows = typed_rows(lines, {"a": "bigint"}, strict=True)
+    assert rows.columns == ["file_name", "index", "a", "b.c", "", "d e"]
+    assert dict(rows.dtypes)["b.c"] == "double"
+    assert [tuple(r) for r in rows.orderBy("index").collect()] == [
+        ("f.csv", 0, 1, 2.5, "x", "y"),
+        ("f.csv", 1, 2, None, None, "z"),
+    ]
