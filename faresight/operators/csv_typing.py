@@ -85,6 +85,17 @@ def with_header(lines: DataFrame, columns: list[str]) -> DataFrame:
     return joined.withColumn("width_ok", F.size("fields") == F.size("header"))
 
 
+def with_chunk_number(rows: DataFrame, n: int, index_column: str = "index") -> DataFrame:
+    """Add ``chunk``: consecutive chunks of ``n`` rows of a file (``index div n``).
+
+    Loads need no chunking to bound memory (partitions do that); the number keeps the
+    grouping of a chunked load available, e.g. to check or replay chunks.
+    """
+    if n < 1:
+        raise ValueError("chunk size must be at least 1")
+    return rows.withColumn("chunk", F.floor(F.col(index_column) / F.lit(int(n))).cast("bigint"))
+
+
 def field_text(column: str) -> Column:
     """Text of ``column`` in a row of :func:`with_header`, missing markers read as NULL."""
     return marker_to_null(F.get(F.col("fields"), _ref(_pos(column)) - 1))

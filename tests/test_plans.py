@@ -72,3 +72,27 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, job):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert other == baseline
+
+
+def test_join_past_the_broadcast_bound_is_a_shuffle_join(spark, sf001):
+    from faresight.operators.relational import bounded_broadcast
+
+    trips = read_table(spark, sf001, "green_trips").select("PULocationID")
+    zones = read_table(spark, sf001, "taxi_zones").select("LocationID", "Zone")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = trips.join(bounded_broadcast(zones, 1000), trips.PULocationID == zones.LocationID)
+        large = trips.join(bounded_broadcast(zones, 10), trips.PULocationID == zones.LocationID)
+        assert "BroadcastHashJoin" in plan_of(small)
+        assert "SortMergeJoin" in plan_of(large) and "BroadcastHashJoin" not in plan_of(large)
+        assert small.count() == large.count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_chunk_numbers(spark):
+    from faresight.operators.csv_typing import with_chunk_number
+
+    rows = spark.range(250).withColumnRenamed("id", "index")
+    counts = {r.chunk: r["count"] for r in with_chunk_number(rows, 100).groupBy("chunk").count().collect()}
+    assert counts == {0: 100, 1: 100, 2: 50}
