@@ -1,8 +1,9 @@
 """Running aggregates and de-duplication over a stream of green trips.
 
 The trips stream is a file source over Parquet files (new files are picked up as they land,
-``maxFilesPerTrigger`` at a time). Aggregates run in update mode with a checkpoint, so a
-restart resumes from the last committed batch; their rows go to a batch-versioned sink
+``maxFilesPerTrigger`` at a time); every job keeps a checkpoint, so a restart resumes from the
+last committed batch. Hourly windows run in append mode behind a watermark; running totals
+without a lateness bound run in update mode into a batch-versioned sink
 (:mod:`faresight.streaming.versioned_sink`). ``trigger(availableNow=True)`` drains what has
 landed and stops.
 """
@@ -13,11 +14,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType, TimestampNTZType
 
 from faresight.functions.missing import nan_as_null
 from faresight.operators.relational import (
     bounded_broadcast,
     exact_sum_decimal,
+    hour_start,
     instant_to_ntz,
     ntz_to_instant,
 )
@@ -74,8 +77,9 @@ def _run_update(aggregate: DataFrame, paths: StreamPaths, name: str) -> None:
 def hourly_zone_revenue(trips: DataFrame, lateness: str = "2 hours") -> DataFrame:
     """Trips and revenue per clock hour and pickup zone, with a watermark of ``lateness``.
 
-    Rows further than ``lateness`` behind the latest pickup seen in earlier batches may be
-    dropped; every other window is exact. Windows older than the watermark leave the state.
+    In append mode a window is emitted once, when the watermark passes its end. Rows further
+    than ``lateness`` behind the latest pickup seen in earlier batches may be dropped; every
+    other window is exact.
     """
     return (
         trips.withColumn("event_time", ntz_to_instant(F.col("lpep_pickup_datetime")))
@@ -91,10 +95,49 @@ def hourly_zone_revenue(trips: DataFrame, lateness: str = "2 hours") -> DataFram
     )
 
 
+def hourly_totals(trips: DataFrame) -> DataFrame:
+    """The same hourly totals computed in batch."""
+    return trips.groupBy(hour_start(F.col("lpep_pickup_datetime")).alias("window_start"), "PULocationID").agg(
+        F.count(F.lit(1)).alias("trips"), exact_sum_decimal(F.col("total_amount")).cast("double").alias("revenue")
+    )
+
+
 def run_hourly_zone_revenue(spark: SparkSession, source: str, schema, paths: StreamPaths) -> DataFrame:
-    """Run the hourly revenue stream until drained; return the latest window values."""
-    _run_update(hourly_zone_revenue(trip_stream(spark, source, schema)), paths, "hourly_zone_revenue")
-    return read_latest(spark, paths.output, ["window_start", "PULocationID"], ["trips", "revenue"])
+    """Stream hourly windows until drained; return closed windows plus the still-open tail.
+
+    Closed windows are appended once each to a Parquet file sink (exactly once through its
+    commit log). When the stream has drained, the windows still open all start after the
+    latest closed window; they are computed in batch from the landed files, reading only rows
+    picked up from that hour on (pushed down to the scan), so every window appears once.
+    """
+    query = (
+        hourly_zone_revenue(trip_stream(spark, source, schema))
+        .writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", paths.output)
+        .option("checkpointLocation", paths.checkpoint)
+        .queryName("hourly_zone_revenue")
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_until_drained(query)
+    closed = spark.read.schema(HOURLY_SCHEMA).parquet(paths.output)
+    last_closed = closed.agg(F.max("window_start")).first()[0]
+    landed = spark.read.schema(schema).parquet(source)
+    if last_closed is not None:
+        landed = landed.where(F.col("lpep_pickup_datetime") >= F.lit(last_closed) + F.expr("INTERVAL 1 HOUR"))
+    open_tail = hourly_totals(landed).join(closed, ["window_start", "PULocationID"], "left_anti")
+    return closed.unionByName(open_tail)
+
+
+HOURLY_SCHEMA = StructType(
+    [
+        StructField("window_start", TimestampNTZType()),
+        StructField("PULocationID", LongType()),
+        StructField("trips", LongType()),
+        StructField("revenue", DoubleType()),
+    ]
+)
 
 
 def _green_source(spark: SparkSession, data_dir: str):

@@ -126,3 +126,11 @@ def test_hourly_windows_over_several_files_within_lateness_bound(spark, sf001, s
         else:
             assert got.get(key) == count, key
     assert set(got) <= set(exact)
+
+
+def test_hourly_rerun_with_nothing_new_gives_the_same_result(spark, sf001, scratch_dir):
+    paths = ts.StreamPaths.under(scratch_dir)
+    first = _rows(ts.streaming_hourly_zone_revenue(spark, sf001, paths))
+    again = _rows(ts.streaming_hourly_zone_revenue(spark, sf001, paths))
+    assert first == again
+    assert len(first) == len({(r[0], r[1]) for r in first})
