@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from faresight.functions.csv_text import csv_fields, fits_decimal, fits_plain_bigint, parse_as
 from faresight.functions.missing import marker_to_null
-from faresight.operators.relational import materialized_broadcast
+from faresight.operators.relational import bounded_broadcast
+from faresight.session import shared_dir
 
 # Upper bound on files whose headers are broadcast to the line scan; beyond it, a shuffle join.
 HEADER_BROADCAST_MAX_FILES = 500_000
@@ -36,6 +37,12 @@ def header_rows(lines: DataFrame) -> DataFrame:
     )
 
 
+def file_headers(lines: DataFrame) -> DataFrame:
+    """Each file's header, computed once and stored (checkpoint) for reuse by later steps."""
+    shared_dir(lines.sparkSession)
+    return header_rows(lines).checkpoint(eager=True)
+
+
 def spread_for_parsing(lines: DataFrame) -> DataFrame:
     """Spread lines over all task slots when the scan yields fewer partitions than slots.
 
@@ -69,19 +76,21 @@ def _ref(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def with_header(lines: DataFrame, columns: list[str]) -> DataFrame:
+def with_header(lines: DataFrame, columns: list[str], headers: DataFrame | None = None) -> DataFrame:
     """Data rows joined with their file's header and the header position of each column.
 
     Adds ``header``, ``width_ok`` (field count equals header width) and, per requested column,
-    a 1-based position (0 when the header lacks it).
+    a 1-based position (0 when the header lacks it). ``headers`` (from :func:`file_headers`)
+    can be passed in when several steps of a job bind the same lines.
     """
-    headers = header_rows(lines).select(
+    stored = headers if headers is not None else file_headers(lines)
+    positions = stored.select(
         "file_name",
         "header",
         *[F.array_position(F.col("header"), F.lit(c)).cast("int").alias(_pos(c)) for c in columns],
     )
     data = data_rows(lines)
-    joined = data.join(materialized_broadcast(headers, HEADER_BROADCAST_MAX_FILES), "file_name", "inner")
+    joined = data.join(bounded_broadcast(positions, HEADER_BROADCAST_MAX_FILES), "file_name", "inner")
     return joined.withColumn("width_ok", F.size("fields") == F.size("header"))
 
 
@@ -101,7 +110,9 @@ def field_text(column: str) -> Column:
     return marker_to_null(F.get(F.col("fields"), _ref(_pos(column)) - 1))
 
 
-def bind_declared(lines: DataFrame, declared: Mapping[str, str], extra: list[str] | None = None) -> DataFrame:
+def bind_declared(
+    lines: DataFrame, declared: Mapping[str, str], extra: list[str] | None = None, headers: DataFrame | None = None
+) -> DataFrame:
     """Bind every data line's fields to the declared columns by header name and type them.
 
     Returns ``file_name, line_number, index, line, header, fields, width_ok, is_bad,
@@ -114,7 +125,7 @@ def bind_declared(lines: DataFrame, declared: Mapping[str, str], extra: list[str
     """
     columns = list(declared)
     extra = [c for c in (extra or []) if c not in declared]
-    rows = with_header(lines, columns + extra)
+    rows = with_header(lines, columns + extra, headers)
     base = ["file_name", "line_number", "index", "line", "header", "fields", "width_ok"]
     positions = [_ref(_pos(c)) for c in columns]
     texts = rows.select(
@@ -160,13 +171,13 @@ def _value(column: str) -> str:
     return f"_value_{column}"
 
 
-def undeclared_columns(lines: DataFrame, declared: list[str]) -> list[str]:
+def undeclared_columns(lines: DataFrame, declared: list[str], headers: DataFrame | None = None) -> list[str]:
     """Names in the files' headers that are not declared, in order of first appearance.
 
     Reads only header lines (one per file), so the list is small metadata.
     """
     names = (
-        header_rows(lines)
+        (headers if headers is not None else header_rows(lines))
         .select(F.posexplode("header").alias("pos", "name"))
         .where(~F.col("name").isin(declared))
         .groupBy("name")
@@ -202,7 +213,7 @@ def _checked_file_name(bound: DataFrame):
     return F.when(F.col("is_bad"), F.raise_error(message)).otherwise(F.col("file_name")).alias("file_name")
 
 
-def infer_column_types(lines: DataFrame, columns: list[str]) -> dict[str, str]:
+def infer_column_types(lines: DataFrame, columns: list[str], headers: DataFrame | None = None) -> dict[str, str]:
     """Type of each named column over all files: bigint, double or string (double when empty).
 
     One aggregate over the lines whose width matches their header; it only splits lines and
@@ -210,7 +221,7 @@ def infer_column_types(lines: DataFrame, columns: list[str]) -> dict[str, str]:
     """
     if not columns:
         return {}
-    rows = with_header(lines, columns).where("width_ok")
+    rows = with_header(lines, columns, headers).where("width_ok")
     flags = rows.agg(*[F.struct(*inferred_type(field_text(c))).alias(f"_flags_{i}") for i, c in enumerate(columns)]).first()
     types = {}
     for i, c in enumerate(columns):
@@ -228,9 +239,10 @@ def typed_rows(
     non-missing values (:func:`infer_column_types`). With ``strict`` any bad line fails the job;
     otherwise bad lines are left out.
     """
-    extra = undeclared_columns(lines, list(declared)) if keep_undeclared else []
-    extra_types = infer_column_types(lines, extra)
-    bound = bind_declared(lines, declared, extra)
+    headers = file_headers(lines)
+    extra = undeclared_columns(lines, list(declared), headers) if keep_undeclared else []
+    extra_types = infer_column_types(lines, extra, headers)
+    bound = bind_declared(lines, declared, extra, headers)
     return typed_columns(bound, declared, extra_types, strict)
 
 

@@ -18,6 +18,7 @@ from faresight.functions.missing import marker_to_null
 from faresight.operators.csv_typing import (
     bind_declared,
     data_rows,
+    file_headers,
     header_rows,
     infer_column_types,
     inferred_type,
@@ -26,7 +27,7 @@ from faresight.operators.csv_typing import (
     typed_rows,
     undeclared_columns,
 )
-from faresight.operators.relational import exact_sum, materialized_broadcast
+from faresight.operators.relational import bounded_broadcast, exact_sum
 from faresight.schemas import MISSING_MARKER_WORDS, YELLOW_COLUMNS, yellow_type
 from faresight.session import run_database
 from faresight.sinks import append_table, replace_table
@@ -76,9 +77,9 @@ def typed_trips(lines: DataFrame, strict: bool = True) -> DataFrame:
     return typed_rows(lines, DECLARED, strict=strict, keep_undeclared=True)
 
 
-def clean_trips(lines: DataFrame) -> DataFrame:
+def clean_trips(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Typed declared columns of the lines that type cleanly; bad lines are skipped."""
-    bound = bind_declared(lines, DECLARED)
+    bound = bind_declared(lines, DECLARED, headers=headers)
     return bound.where(~F.col("is_bad")).select("file_name", "line_number", "index", *YELLOW_COLUMNS)
 
 
@@ -160,8 +161,9 @@ def split_good_and_bad(lines: DataFrame, good_table: str, quarantine_table: str)
 
     Lines are bound and typed once and kept (memory, spilling to disk) for both writes.
     """
-    extra_types = infer_column_types(lines, undeclared_columns(lines, YELLOW_COLUMNS))
-    bound = bind_declared(lines, DECLARED, list(extra_types)).persist(StorageLevel.MEMORY_AND_DISK)
+    headers = file_headers(lines)
+    extra_types = infer_column_types(lines, undeclared_columns(lines, YELLOW_COLUMNS, headers), headers)
+    bound = bind_declared(lines, DECLARED, list(extra_types), headers).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         replace_table(typed_columns(bound, DECLARED, extra_types, strict=False), good_table)
         replace_table(_bad_of(bound), quarantine_table)
@@ -194,9 +196,10 @@ def quarantine_bad_yellow_lines(
 
 def file_reconciliation(lines: DataFrame) -> DataFrame:
     """Per file: data lines, loaded (clean) and rejected (bad) lines; header-only files included."""
-    files = header_rows(lines).select("file_name")
+    headers = file_headers(lines)
+    files = headers.select("file_name")
     counts = (
-        bind_declared(lines, DECLARED)
+        bind_declared(lines, DECLARED, headers=headers)
         .groupBy("file_name")
         .agg(F.count(F.lit(1)).alias("data_lines"), F.count(F.when(F.col("is_bad"), 1)).alias("rejected"))
     )
@@ -215,8 +218,9 @@ def yellow_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rows_outside_month(lines: DataFrame) -> DataFrame:
     """Per file month: clean rows, those picked up outside the month, earliest and latest pickup."""
-    months = header_rows(lines).select(file_month(F.col("file_name")).alias("file_month")).distinct()
-    trips = clean_trips(lines).select(file_month(F.col("file_name")).alias("file_month"), "tpep_pickup_datetime")
+    headers = file_headers(lines)
+    months = headers.select(file_month(F.col("file_name")).alias("file_month")).distinct()
+    trips = clean_trips(lines, headers).select(file_month(F.col("file_name")).alias("file_month"), "tpep_pickup_datetime")
     start = F.to_timestamp_ntz(F.concat(F.col("file_month"), F.lit("-01 00:00:00")))
     end = start + F.expr("INTERVAL 1 MONTH")
     pickup = F.col("tpep_pickup_datetime")
@@ -321,9 +325,9 @@ def yellow_header_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _matching_fields(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Header columns per file, and the fields of data lines whose width matches the header."""
-    headers = header_rows(lines)
+    headers = file_headers(lines)
     columns = headers.select("file_name", F.posexplode("header").alias("position", "column_name"))
-    widths = materialized_broadcast(headers.select("file_name", F.size("header").alias("width")))
+    widths = bounded_broadcast(headers.select("file_name", F.size("header").alias("width")))
     fields = (
         data_rows(lines)
         .join(widths, "file_name", "inner")
