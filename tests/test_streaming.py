@@ -134,3 +134,13 @@ def test_hourly_rerun_with_nothing_new_gives_the_same_result(spark, sf001, scrat
     again = _rows(ts.streaming_hourly_zone_revenue(spark, sf001, paths))
     assert first == again
     assert len(first) == len({(r[0], r[1]) for r in first})
+
+
+def test_numbered_lines_with_crlf_and_bom(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/crlf")
+    # Made-up file with Windows line ends and a byte order mark.
+    with open(f"{scratch_dir}/crlf/a.csv", "wb") as f:
+        f.write("﻿x,y\r\n1,2\r\n3,4\r\n".encode())
+    got = sorted(tuple(r) for r in read_numbered_lines(spark, f"{scratch_dir}/crlf").collect())
+    # the reader drops the byte order mark and the carriage returns
+    assert got == [("a.csv", 0, "x,y"), ("a.csv", 1, "1,2"), ("a.csv", 2, "3,4")]

@@ -180,3 +180,14 @@ def test_odd_header_names_are_kept(spark):
         ("f.csv", 0, 1, 2.5, "x", "y"),
         ("f.csv", 1, 2, None, None, "z"),
     ]
+
+
+def test_header_only_month_gives_empty_typed_table(spark, sf001):
+    database = "yellow_empty_test"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    lines = read_table(spark, sf001, "yellow_csv_lines").where("file_name = 'yellow_tripdata_2021-02_00099.csv.gz'")
+    report = yl.load_month(lines, 2021, 2, f"{database}.yellow_taxi_data")
+    table = spark.table(f"{database}.yellow_taxi_data")
+    assert report.rows == 0 and table.count() == 0
+    assert table.columns == ["file_name", "index", *yl.YELLOW_COLUMNS]
+    assert dict(table.dtypes)["tpep_pickup_datetime"] == "timestamp_ntz"
