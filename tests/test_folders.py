@@ -56,3 +56,14 @@ def test_read_folder_from_storage(spark, scratch_dir):
         f.write(b"x")
     got = sorted((r.path, bytes(r.content)) for r in read_folder(spark, f"{scratch_dir}/folder").collect())
     assert got == [("a.txt", b"hello\n"), ("sub/b.txt", b"x")]
+
+
+def test_list_folder_on_storage(spark, scratch_dir):
+    import os
+
+    os.makedirs(f"{scratch_dir}/f/sub")
+    for name, data in [("a.txt", b"one\n"), ("list_files.py", b"print(1)\n"), ("sub/b.txt", b"\xff")]:
+        with open(f"{scratch_dir}/f/{name}", "wb") as out:
+            out.write(data)
+    got = sorted(tuple(r) for r in fr.list_folder(spark, f"{scratch_dir}/f").collect())
+    assert got == [("a.txt", True, "one\n"), ("sub", False, None)]
