@@ -144,3 +144,26 @@ def test_numbered_lines_with_crlf_and_bom(spark, scratch_dir):
     got = sorted(tuple(r) for r in read_numbered_lines(spark, f"{scratch_dir}/crlf").collect())
     # the reader drops the byte order mark and the carriage returns
     assert got == [("a.csv", 0, "x,y"), ("a.csv", 1, "1,2"), ("a.csv", 2, "3,4")]
+
+
+def test_stream_dedupe_keeps_late_rows(spark, sf001, scratch_dir):
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    # Two landed files: recent trips, then a repeat of one of them plus trips from weeks earlier
+    # (behind the watermark) that appear twice. Made up from real rows with shifted times.
+    rows = pq.read_table(f"{sf001}/green_trips.parquet").slice(0, 3).to_pylist()
+    recent = [dict(r, lpep_pickup_datetime=dt.datetime(2025, 11, 10, 12 + i)) for i, r in enumerate(rows[:2])]
+    old = dict(rows[2], lpep_pickup_datetime=dt.datetime(2025, 11, 1, 0))
+    landing = f"{scratch_dir}/landing"
+    os.makedirs(landing)
+    schema = pq.read_schema(f"{sf001}/green_trips.parquet")
+    for i, batch in enumerate([recent, [recent[1], old, old]]):
+        path = f"{landing}/part_{i}.parquet"
+        pq.write_table(pa.Table.from_pylist(batch, schema=schema), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    out = ts.run_dedupe(spark, landing, spark.read.parquet(landing).schema, ts.StreamPaths.under(f"{scratch_dir}/d"))
+    got = sorted(r.lpep_pickup_datetime for r in out.collect())
+    assert got == [dt.datetime(2025, 11, 1, 0), dt.datetime(2025, 11, 10, 12), dt.datetime(2025, 11, 10, 13)]
