@@ -138,3 +138,14 @@ def test_more_jobs_match_sql(spark, request, folder):
     assert_same(gl.partition_trips_by_month(spark, data_dir), con, gl.PARTITION_TRIPS_BY_MONTH_SQL)
     assert_same(yl.yellow_row_index(spark, data_dir), con, yl.YELLOW_ROW_INDEX_SQL)
     assert_same(yl.yellow_chunk_sizes(spark, data_dir), con, yl.YELLOW_CHUNK_SIZES_SQL)
+
+
+def test_postgres_target_and_quoting():
+    # Made-up connection details for the test.
+    target = JdbcTarget.postgres("loader", "secret", "db.example", 5432, "trips")
+    assert target.url == "jdbc:postgresql://db.example:5432/trips"
+    assert target.options()["user"] == "loader" and target.options()["driver"] == "org.postgresql.Driver"
+    from faresight.sources.jdbc import quoted
+
+    assert quoted("greenData_NOV25") == '"greenData_NOV25"'
+    assert quoted('a"b') == '"a""b"'
