@@ -223,20 +223,26 @@ TOP_TIP_DROPOFF_ZONE_SQL = LARGEST_TIP_BY_DROPOFF_ZONE_SQL.rstrip() + "\nLIMIT 1
 # ---------------------------------------------------------------- all four answers
 
 
-def answer_row(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """The four answers with default parameters, side by side in one row.
+def answer_row(
+    trips: DataFrame,
+    zones: DataFrame,
+    period=SHORT_TRIP_PERIOD,
+    max_distance: float = SHORT_TRIP_MAX_DISTANCE,
+    bound: float = OUTLIER_DISTANCE,
+    day=REVENUE_DAY,
+    zone: str = TIP_PICKUP_ZONE,
+) -> DataFrame:
+    """The four answers side by side in one row (defaults: the month of November 2025).
 
     Each answer is a zero- or one-row DataFrame; they are attached to a single seed row by
     left joins on a constant key, so a question without an answer leaves its column NULL.
     """
     spark = trips.sparkSession
     answers = [
-        count_short_trips(trips, *SHORT_TRIP_PERIOD, SHORT_TRIP_MAX_DISTANCE).select(
-            F.col("count").alias("short_trips")
-        ),
-        longest_trip_day_of(trips, OUTLIER_DISTANCE).select(F.col("pickup_day").alias("longest_trip_day")),
-        zone_revenue_on_day(trips, zones, REVENUE_DAY).limit(1).select(F.col("Zone").alias("top_revenue_zone")),
-        largest_tips_from_zone(trips, zones, TIP_PICKUP_ZONE).limit(1).select(F.col("Zone").alias("top_tip_zone")),
+        count_short_trips(trips, *period, max_distance).select(F.col("count").alias("short_trips")),
+        longest_trip_day_of(trips, bound).select(F.col("pickup_day").alias("longest_trip_day")),
+        zone_revenue_on_day(trips, zones, day).limit(1).select(F.col("Zone").alias("top_revenue_zone")),
+        largest_tips_from_zone(trips, zones, zone).limit(1).select(F.col("Zone").alias("top_tip_zone")),
     ]
     row = spark.range(1).select(F.lit(1).alias("_k"))
     for answer in answers:

@@ -8,6 +8,7 @@ quotes removed, missing markers read as NULL and declared columns typed strictly
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -28,6 +29,7 @@ from faresight.operators.csv_typing import (
     undeclared_columns,
 )
 from faresight.operators.relational import bounded_broadcast, exact_sum
+from faresight.plans import trip_questions as tq
 from faresight.schemas import MISSING_MARKER_WORDS, YELLOW_COLUMNS, yellow_type
 from faresight.session import run_database
 from faresight.sinks import append_table, replace_table
@@ -265,6 +267,32 @@ def yellow_green_daily_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_trips_by_color(_lines(spark, data_dir), read_table(spark, data_dir, "green_trips"))
 
 
+def yellow_answers(lines: DataFrame, zones: DataFrame, year: int, month: int, day=None, zone: str | None = None) -> DataFrame:
+    """The four trip questions over the clean typed rows of one yellow month.
+
+    Short trips are counted over the month itself; the revenue day defaults to the 15th; the
+    tip question uses the same pickup zone as for green trips unless another is given.
+    """
+    validate_load(year, month, 1)
+    start = dt.date(int(year), int(month), 1)
+    end = dt.date(start.year + start.month // 12, start.month % 12 + 1, 1)
+    trips = clean_trips(month_files(lines, year, month)).withColumnRenamed(
+        "tpep_pickup_datetime", "lpep_pickup_datetime"
+    )
+    return tq.answer_row(
+        trips,
+        zones,
+        period=(start, end),
+        day=day or dt.date(start.year, start.month, 15),
+        zone=zone or tq.TIP_PICKUP_ZONE,
+    )
+
+
+def yellow_trip_answers(spark: SparkSession, data_dir: str, year: int = 2021, month: int = 1, day=None, zone=None) -> DataFrame:
+    """The four trip questions answered in one row for a typed yellow month."""
+    return yellow_answers(_lines(spark, data_dir), read_table(spark, data_dir, "taxi_zones"), year, month, day, zone)
+
+
 # ---------------------------------------------------------------- file reports
 
 

@@ -191,3 +191,59 @@ def test_header_only_month_gives_empty_typed_table(spark, sf001):
     assert report.rows == 0 and table.count() == 0
     assert table.columns == ["file_name", "index", *yl.YELLOW_COLUMNS]
     assert dict(table.dtypes)["tpep_pickup_datetime"] == "timestamp_ntz"
+
+
+def test_yellow_answers_match_brute_force(spark, sf001):
+    import datetime as dt
+    from decimal import Decimal
+
+    import pyarrow.parquet as pq
+
+    table = read_table(spark, sf001, "yellow_csv_lines")
+    files = brute.files(yl.month_files(table, 2021, 1).collect())
+    trips = []
+    for _, (header, data) in files.items():
+        for _, line in data:
+            is_bad, _, values = brute.check_line(header, line)
+            if not is_bad:
+                trips.append(values)
+    zones = pq.read_table(f"{sf001}/taxi_zones.parquet").to_pylist()
+    by_id = {}
+    for z in zones:
+        by_id.setdefault(z["LocationID"], []).append(z["Zone"])
+
+    def first(groups):
+        # largest value first with NULL first, then name ascending with NULL last
+        ordered = sorted(groups.items(), key=lambda kv: (kv[1] is not None, -(kv[1] or 0), kv[0] is None, kv[0] or ""))
+        return ordered[0][0] if ordered else None
+
+    short = sum(
+        1 for t in trips
+        if t.get("tpep_pickup_datetime") and dt.datetime(2021, 1, 1) <= t["tpep_pickup_datetime"] < dt.datetime(2021, 2, 1)
+        and t.get("trip_distance") is not None and t["trip_distance"] <= 1.0
+    )
+    under = [t for t in trips if t.get("trip_distance") is not None and t["trip_distance"] < 100]
+    best = min(under, key=lambda t: (-t["trip_distance"], t["tpep_pickup_datetime"] is None, t["tpep_pickup_datetime"]))
+    revenue = {}
+    for t in trips:
+        p = t.get("tpep_pickup_datetime")
+        if p and dt.datetime(2021, 1, 15) <= p < dt.datetime(2021, 1, 16):
+            for name in by_id.get(t.get("PULocationID"), []):
+                amount = t.get("total_amount")
+                if amount is None:
+                    revenue.setdefault(name, None)
+                else:
+                    revenue[name] = (revenue.get(name) or Decimal(0)) + Decimal(str(amount))
+    pickup_ids = {z["LocationID"] for z in zones if z["Zone"] == "Harlow Creek North"}
+    tips = {}
+    for t in trips:
+        if t.get("PULocationID") in pickup_ids:
+            for name in by_id.get(t.get("DOLocationID"), []):
+                tip = t.get("tip_amount")
+                tips[name] = tip if tips.get(name) is None else (max(tips[name], tip) if tip is not None else tips[name])
+                tips.setdefault(name, None)
+    row = yl.yellow_trip_answers(spark, sf001).first()
+    assert row.short_trips == short
+    assert row.longest_trip_day == best["tpep_pickup_datetime"].date()
+    assert row.top_revenue_zone == first(revenue)
+    assert row.top_tip_zone == first(tips)
