@@ -33,6 +33,7 @@ from faresight.plans import trip_questions as tq
 from faresight.schemas import MISSING_MARKER_WORDS, YELLOW_COLUMNS, yellow_type
 from faresight.session import run_database
 from faresight.sinks import append_table, replace_table
+from faresight.sources.jdbc import replace_jdbc_table
 from faresight.sources.tables import read_table
 
 DECLARED = {c: yellow_type(c) for c in YELLOW_COLUMNS}
@@ -113,6 +114,23 @@ def load_month(
     return LoadReport(table=table, rows=int(observed.get["rows"]))
 
 
+def load_month_jdbc(
+    lines: DataFrame, year: int, month: int, target, table: str = DEFAULT_TABLE, chunk_size: int = DEFAULT_CHUNK_SIZE
+) -> LoadReport:
+    """Replace a relational database table with one month of typed rows, inserted in batches.
+
+    ``target`` is a :class:`faresight.sources.jdbc.JdbcTarget`; credentials come from the caller.
+    The table name keeps its case; rows are inserted ``chunk_size`` at a time per partition.
+    """
+    validate_load(year, month, chunk_size)
+    observed = Observation("yellow_month_jdbc_load")
+    rows = typed_trips(month_files(lines, year, month), strict=True).observe(
+        observed, F.count(F.lit(1)).alias("rows")
+    )
+    replace_jdbc_table(rows, target, table, batch_size=chunk_size)
+    return LoadReport(table=table, rows=int(observed.get["rows"]))
+
+
 def ingest_yellow_month(
     spark: SparkSession,
     data_dir: str,

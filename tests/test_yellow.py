@@ -247,3 +247,14 @@ def test_yellow_answers_match_brute_force(spark, sf001):
     assert row.longest_trip_day == best["tpep_pickup_datetime"].date()
     assert row.top_revenue_zone == first(revenue)
     assert row.top_tip_zone == first(tips)
+
+
+def test_month_load_into_a_database(spark, sf001):
+    from faresight.sources.jdbc import JdbcTarget, read_jdbc_table
+
+    target = JdbcTarget.embedded()
+    lines = read_table(spark, sf001, "yellow_csv_lines")
+    report = yl.load_month_jdbc(lines, 2021, 2, target, "Yellow_Taxi_Data", chunk_size=500)
+    back = read_jdbc_table(spark, target, "Yellow_Taxi_Data")
+    assert back.count() == report.rows == yl.typed_trips(yl.month_files(lines, 2021, 2)).count()
+    assert dict(back.dtypes)["tpep_pickup_datetime"] == "timestamp_ntz"
