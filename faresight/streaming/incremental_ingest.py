@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType, DoubleType
 
-from faresight.operators.csv_typing import bind_declared
+from faresight.operators.csv_typing import bind_declared, file_headers
 from faresight.schemas import YELLOW_COLUMNS, yellow_type
 from faresight.sources.text_lines import number_lines
 
@@ -81,20 +81,32 @@ def _process_batch(paths: IngestPaths, progress: IngestProgress):
         if _exists(spark, paths.loaded_files):
             earlier = spark.read.parquet(paths.loaded_files).where(F.col("batch_id") < batch_id).select("file_name")
             lines = lines.join(earlier, "file_name", "left_anti")
-        bound = bind_declared(lines, DECLARED).persist(StorageLevel.MEMORY_AND_DISK)
+        headers = file_headers(lines)
+        bound = bind_declared(lines, DECLARED, headers=headers).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             good = bound.where(~F.col("is_bad")).select("file_name", "line_number", *YELLOW_COLUMNS)
             bad = bound.where("is_bad").select("file_name", "line_number", "line", "bad_column")
-            files = lines.groupBy("file_name").agg(F.count(F.when(F.col("line_number") > 0, 1)).alias("data_lines"))
+            per_file = bound.groupBy("file_name").agg(
+                F.count(F.lit(1)).alias("data_lines"), F.count(F.when(~F.col("is_bad"), 1)).alias("loaded")
+            )
+            files = headers.select("file_name").join(per_file, "file_name", "left").select(
+                "file_name",
+                F.coalesce("data_lines", F.lit(0)).alias("data_lines"),
+                F.coalesce("loaded", F.lit(0)).alias("loaded"),
+            )
             good.write.mode("overwrite").parquet(f"{paths.target}/batch_id={batch_id}")
             bad.write.mode("overwrite").parquet(f"{paths.quarantine}/batch_id={batch_id}")
             files.write.mode("overwrite").parquet(f"{paths.loaded_files}/batch_id={batch_id}")
-            loaded = spark.read.parquet(f"{paths.loaded_files}/batch_id={batch_id}").agg(
-                F.count(F.lit(1)).alias("files"), F.sum("data_lines").alias("lines")
+            totals = spark.read.parquet(f"{paths.loaded_files}/batch_id={batch_id}").agg(
+                F.count(F.lit(1)).alias("files"), F.sum("data_lines").alias("lines"), F.sum("loaded").alias("rows")
             ).first()
-            rejected = spark.read.parquet(f"{paths.quarantine}/batch_id={batch_id}").count()
             progress.batches.append(
-                {"batch_id": batch_id, "files": loaded["files"], "lines": loaded["lines"] or 0, "rejected": rejected}
+                {
+                    "batch_id": batch_id,
+                    "files": totals["files"],
+                    "rows_loaded": totals["rows"] or 0,
+                    "rejected": (totals["lines"] or 0) - (totals["rows"] or 0),
+                }
             )
         finally:
             bound.unpersist()

@@ -80,12 +80,12 @@ def test_incremental_ingest_loads_each_file_once(spark, sf001, scratch_dir):
         _write_lines(f"{paths.landing}/{name}", by_file[name], gz=name.endswith(".gz"))
         os.utime(f"{paths.landing}/{name}", (1_600_000_000 + i, 1_600_000_000 + i))
         if i == 1:
-            ingest_landed(spark, paths)
-    ingest_landed(spark, paths)
-    ingest_landed(spark, paths)
+            reported = ingest_landed(spark, paths).batches
+    reported += ingest_landed(spark, paths).batches
+    assert ingest_landed(spark, paths).batches == []
     expected = yl.clean_trips(table).select("file_name", "line_number", *yl.YELLOW_COLUMNS)
     got = loaded_rows(spark, paths)
-    assert got.count() == expected.count()
+    assert got.count() == expected.count() == sum(b["rows_loaded"] for b in reported)
     assert got.exceptAll(expected).count() == 0
     bad = {(r.file_name, r.line_number) for r in quarantined_lines(spark, paths).collect()}
     assert bad == {(r.file_name, r.line_number) for r in yl.bad_lines(table).collect()}
