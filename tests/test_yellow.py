@@ -258,3 +258,48 @@ def test_month_load_into_a_database(spark, sf001):
     back = read_jdbc_table(spark, target, "Yellow_Taxi_Data")
     assert back.count() == report.rows == yl.typed_trips(yl.month_files(lines, 2021, 2)).count()
     assert dict(back.dtypes)["tpep_pickup_datetime"] == "timestamp_ntz"
+
+
+def test_timestamps_ignore_the_session_zone_and_integers_are_exact(spark):
+    from faresight.functions.csv_text import parse_bigint, parse_timestamp
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = spark.range(1).select(
+            parse_timestamp(F.lit("2021-03-14 02:30:00")).cast("string").alias("t")
+        ).first()
+        assert row.t == "2021-03-14 02:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    texts = spark.createDataFrame([("1",), ("1.0",), ("",), ("9007199254740993",)], "s string")
+    values = [r.v for r in texts.select(parse_bigint(F.col("s")).alias("v")).collect()]
+    assert values == [1, 1, None, 9007199254740993]
+
+
+def test_quarter_million_lines_numbered_exactly(spark, scratch_dir):
+    import gzip
+    import os
+
+    from faresight.sources.text_lines import read_numbered_lines
+
+    os.makedirs(f"{scratch_dir}/big")
+    # Made-up lines: a header and 250,001 data lines of one column.
+    body = "n\n" + "".join(f"{i}\n" for i in range(250_001))
+    with open(f"{scratch_dir}/big/plain.csv", "w") as f:
+        f.write(body)
+    with gzip.open(f"{scratch_dir}/big/packed.csv.gz", "wt") as f:
+        f.write(body)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "262144")
+    try:
+        lines = read_numbered_lines(spark, f"{scratch_dir}/big")
+        wrong = lines.where(
+            (F.col("line_number") > 0) & (F.col("line").cast("bigint") != F.col("line_number") - 1)
+        ).count()
+        assert wrong == 0
+        chunks = sorted((r.file_name, r.chunk, r.rows) for r in yl.chunk_sizes(lines, 100_000).collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert chunks == [
+        (name, c, n) for name in ("packed.csv.gz", "plain.csv") for c, n in ((0, 100_000), (1, 100_000), (2, 50_001))
+    ]
