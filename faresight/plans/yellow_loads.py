@@ -32,7 +32,7 @@ from faresight.operators.relational import bounded_broadcast, exact_sum
 from faresight.plans import trip_questions as tq
 from faresight.schemas import MISSING_MARKER_WORDS, YELLOW_COLUMNS, yellow_type
 from faresight.session import run_database
-from faresight.sinks import append_table, replace_table
+from faresight.sinks import append_table, quote_name, replace_table
 from faresight.sources.jdbc import replace_jdbc_table
 from faresight.sources.tables import read_table
 
@@ -101,17 +101,38 @@ def load_month(
 ) -> LoadReport:
     """Replace ``table`` with one month of typed rows; all rows or nothing.
 
-    Parameters are checked before the target is touched. The month's rows are written to a
-    staging table first (failing on any bad line) and then swapped in, so a failed load leaves
-    the previous table. Files are cut at ``chunk_size`` rows. Returns the number of rows.
+    Parameters are checked before the target is touched. The CSV text is parsed once: rows are
+    written to a staging table (failing on any bad line) with undeclared columns kept as text,
+    while the same job observes the row count and which type fits every undeclared value.
+    When a column turns out numeric, the staged Parquet is cast (no second parse of the text);
+    the result is then swapped in, so a failed load leaves the previous table. Files are cut at
+    ``chunk_size`` rows. Returns the number of rows.
     """
     validate_load(year, month, chunk_size)
+    month_lines = month_files(lines, year, month)
+    headers = file_headers(month_lines)
+    extra = undeclared_columns(month_lines, YELLOW_COLUMNS, headers)
+    bound = bind_declared(month_lines, DECLARED, extra, headers)
+    as_text = typed_columns(bound, DECLARED, {c: "string" for c in extra}, strict=True)
     observed = Observation("yellow_month_load")
-    rows = typed_trips(month_files(lines, year, month), strict=True).observe(
-        observed, F.count(F.lit(1)).alias("rows")
-    )
-    replace_table(rows, table, max_records_per_file=chunk_size)
-    return LoadReport(table=table, rows=int(observed.get["rows"]))
+    flags = [F.struct(*inferred_type(F.col(f"`{c}`"))).alias(f"_flags_{i}") for i, c in enumerate(extra)]
+    staged_name = f"{table}__text"
+    replace_table(as_text.observe(observed, F.count(F.lit(1)).alias("rows"), *flags), staged_name, chunk_size)
+    metrics = observed.get
+    types = {}
+    for i, c in enumerate(extra):
+        all_bigint, all_double = metrics[f"_flags_{i}"][0], metrics[f"_flags_{i}"][1]
+        types[c] = "double" if all_bigint is None else "bigint" if all_bigint else "double" if all_double else "string"
+    spark = lines.sparkSession
+    staged = spark.table(staged_name)
+    if any(t != "string" for t in types.values()):
+        cast = staged.select(*[F.col(f"`{c}`").try_cast(types[c]).alias(c) if c in types else F.col(f"`{c}`") for c in staged.columns])
+        replace_table(cast, table, chunk_size)
+        spark.sql(f"DROP TABLE IF EXISTS {quote_name(staged_name)}")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {quote_name(table)}")
+        spark.sql(f"ALTER TABLE {quote_name(staged_name)} RENAME TO {quote_name(table)}")
+    return LoadReport(table=table, rows=int(metrics["rows"]))
 
 
 def load_month_jdbc(

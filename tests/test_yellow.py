@@ -303,3 +303,25 @@ def test_quarter_million_lines_numbered_exactly(spark, scratch_dir):
     assert chunks == [
         (name, c, n) for name in ("packed.csv.gz", "plain.csv") for c, n in ((0, 100_000), (1, 100_000), (2, 50_001))
     ]
+
+
+def test_month_load_casts_numeric_undeclared_columns(spark, sf001):
+    database = "yellow_cast_test"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    # Made-up column appended to a real month: integer values with a gap.
+    lines = read_table(spark, sf001, "yellow_csv_lines").where("file_name LIKE 'yellow_tripdata_2021-02%'")
+    extended = lines.select(
+        "file_name",
+        "line_number",
+        F.when(F.col("line_number") == 0, F.concat("line", F.lit(",zone_count")))
+        .when(F.col("line_number") % 7 == 0, F.concat("line", F.lit(",")))
+        .otherwise(F.concat("line", F.lit(","), (F.col("line_number") % 5).cast("string")))
+        .alias("line"),
+    )
+    report = yl.load_month(extended, 2021, 2, f"{database}.yellow_taxi_data")
+    table = spark.table(f"{database}.yellow_taxi_data")
+    assert dict(table.dtypes)["zone_count"] == "bigint"
+    expected = yl.typed_trips(yl.month_files(extended, 2021, 2))
+    assert report.rows == expected.count()
+    assert table.exceptAll(expected).count() == 0 and expected.exceptAll(table).count() == 0
+    assert not spark.catalog.tableExists(f"{database}.yellow_taxi_data__text")
