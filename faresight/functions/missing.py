@@ -36,11 +36,6 @@ def marker_to_null(c: Column, markers: list[str] | None = None) -> Column:
     return F.when(~c.isin(markers if markers is not None else MISSING_MARKERS), c)
 
 
-def is_missing_text(c: Column) -> Column:
-    """True when text is NULL or exactly one of the missing markers."""
-    return c.isNull() | c.isin(MISSING_MARKERS)
-
-
 def nan_as_null(df: DataFrame) -> DataFrame:
     """Read every NaN of every floating-point column as NULL.
 
