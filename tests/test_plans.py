@@ -96,3 +96,10 @@ def test_chunk_numbers(spark):
     rows = spark.range(250).withColumnRenamed("id", "index")
     counts = {r.chunk: r["count"] for r in with_chunk_number(rows, 100).groupBy("chunk").count().collect()}
     assert counts == {0: 100, 1: 100, 2: 50}
+
+
+def test_zone_names_are_added_without_shuffling_trips(spark, sf001):
+    trips, zones = read_table(spark, sf001, "green_trips"), read_table(spark, sf001, "taxi_zones")
+    plan = plan_of(zr.with_zone_names(trips, zones))
+    assert plan.count("BroadcastHashJoin") >= 2
+    assert "SortMergeJoin" not in plan and "Exchange hashpartitioning" not in plan
