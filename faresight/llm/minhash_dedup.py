@@ -227,7 +227,7 @@ def near_duplicates(
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),
-        (F.coalesce("component_id", "doc_id") == F.col("doc_id")).alias("kept"),
+        F.coalesce("component_id", "doc_id").eqNullSafe(F.col("doc_id")).alias("kept"),
     )
 
 

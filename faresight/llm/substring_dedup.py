@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 
 from faresight.llm.storage import documents
 from faresight.llm.suffix_arrays import common_prefixes, suffix_array
-from faresight.llm.text_arrays import mix, pieces, powers, text_bytes
+from faresight.llm.text_arrays import mix, pieces, span_hashes, text_bytes
 
 MATCH_BYTES = 50
 #: Text handled together: a block of documents, or the passages of one suffix array.
 BLOCK_BYTES = 6 << 20
-ARRAY_BYTES = 2 << 20
+ARRAY_BYTES = 4 << 20
 _ROUTE_BYTES = 16
 _NULL_ID = np.iinfo(np.int64).max
 _BASE = 0x9E3779B97F4A7C15
@@ -132,14 +132,6 @@ def _cut(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
     return data[np.repeat(start - before, size) + np.arange(size.sum())]
 
 
-def _content_keys(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(mix(data.astype(np.uint64)) * powers(_BASE, len(data)), out=sums[1:])
-    back = powers(pow(_BASE, -1, 1 << 64), len(data))
-    return mix((sums[start + size] - sums[start]) * back[start] + size.astype(np.uint64))
-
-
 def _spans(rows: list[tuple], names: list[str]) -> pa.Table:
     """Rows of numbers and packed arrays as an Arrow table."""
     kinds = [pa.int64() if n in ("shard", "block") else pa.binary() for n in names]
@@ -171,7 +163,7 @@ def _passages(texts: pa.Table, keys: pa.Table, length: int, shards: int) -> pa.T
         hit = np.flatnonzero(wanted[np.minimum(np.searchsorted(wanted, own), len(wanted) - 1)] == own)
         if len(hit):
             start, size = start[hit], stop[hit] - start[hit] + length - 1
-            content = _content_keys(data, start, size)
+            content = span_hashes(data, start, size)
             found.append((content, ids[hit], offset + start, size, shard[hit], _cut(data, start, size)))
     if not found:
         return _spans([], names)
@@ -258,7 +250,7 @@ def _repeats(table: pa.Table, length: int, array_bytes: int) -> pa.Table:
     counts = [len(x) // 8 for x in table.column("ids").to_pylist()]
     block = np.repeat(table.column("block").to_numpy(), counts)
     start = np.cumsum(size) - size
-    content = np.concatenate([_content_keys(data[start[i] : start[j - 1] + size[j - 1]], start[i:j] - start[i], size[i:j]) for i, j in pieces(np.append(start, len(data)))])
+    content = np.concatenate([span_hashes(data[start[i] : start[j - 1] + size[j - 1]], start[i:j] - start[i], size[i:j]) for i, j in pieces(np.append(start, len(data)))])
     _, first, member = np.unique(content, return_index=True, return_inverse=True)
     least = np.full(len(first), _NULL_ID)
     np.minimum.at(least, member, ids)
@@ -319,13 +311,13 @@ def without_repeats(
     NULL texts are empty. Rows that share a ``doc_id`` never remove from each other, and a NULL
     ``doc_id`` comes after all others. An empty table gives an empty result.
 
-    ``length`` must be at least 16. Parallelism follows the data: one block or shard for every
-    ``block_bytes`` of text, and suffix arrays over ``array_bytes`` of passages at a time.
+    ``length`` must be at least 16. Parallelism follows the data: one block of documents for every
+    ``block_bytes`` of text and four shards of passages for each, and suffix arrays over ``array_bytes`` of passages at a time.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = 1 + total // block_bytes
+    shards = 1 + 4 * total // block_bytes
     blocks = docs.select(
-        F.pmod(F.xxhash64(F.col("doc_id").cast("long"), F.lit(7)), F.lit(shards)).alias("block"),
+        F.pmod(F.xxhash64(F.col("doc_id").cast("long"), F.lit(7)), F.lit(1 + total // block_bytes)).alias("block"),
         F.col("doc_id").cast("long").alias("doc_id"),
         "text",
     )

@@ -14,19 +14,22 @@ def _eight_bytes(data: np.ndarray) -> np.ndarray:
 def suffix_array(data: np.ndarray) -> np.ndarray:
     """Start positions of all suffixes in lexicographic order (Larsson-Sadakane refinement).
 
+    ``data`` holds fewer than 2**31 bytes.
+
     Suffixes are grouped by their first eight bytes; each pass doubles the compared length by
     sorting, inside every group that still has several members, by the rank of the suffix that
     many bytes further on.
     """
     n = len(data)
     if n == 0:
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int32)
     key = _eight_bytes(data).byteswap()
     order = np.argsort(key)
     key = key[order]
     new = np.concatenate([[True], key[1:] != key[:-1]])
     heads = np.flatnonzero(new)
-    rank = np.empty(n, np.int64)
+    order = order.astype(np.int32)
+    rank = np.empty(n, np.int32)
     rank[order] = np.repeat(heads, np.diff(np.append(heads, n)))
     open_ = np.flatnonzero(~(new & np.append(new[1:], True)))  # places in groups of several
     length = 8
@@ -56,12 +59,13 @@ def common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
     """
     n = len(data)
     if n == 0:
-        return np.zeros(0, np.int64)
-    before = np.full(n, -1, np.int64)
+        return np.zeros(0, np.int32)
+    before = np.full(n, -1, np.int32)
     before[order[1:]] = order[:-1]
-    i = np.arange(n)
-    left = np.where((i > 0) & (before > 0), data[np.maximum(before, 1) - 1] == data[i - 1], False)
-    own = np.flatnonzero(~left & (before >= 0))
+    i = np.arange(n, dtype=np.int32)
+    inherits = np.zeros(n, bool)
+    inherits[1:] = (before[1:] > 0) & (data[before[1:] - 1] == data[:-1])
+    own = np.flatnonzero(~inherits & (before >= 0))
     words = _eight_bytes(data)
     length = np.zeros(len(own), np.int64)
     active = np.arange(len(own))
@@ -76,7 +80,7 @@ def common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
         same[some] = np.frexp(low.astype(np.float64))[1].astype(np.int64) - 1 >> 3
         length[active] += np.minimum(same, n - np.maximum(a, b))
         active = active[same == 8]
-    reach = np.zeros(n, np.int64)
+    reach = np.zeros(n, np.int32)
     reach[own] = own + length
     if before[order[0]] < 0:
         reach[order[0]] = order[0]

@@ -21,6 +21,7 @@ _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_2 = np.uint64(0x94D049BB133111EB)
 _BASE = 0x9E3779B97F4A7C15
+_BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -50,11 +51,29 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
+_powers: dict[int, np.ndarray] = {}
+
+
 def powers(base: int, n: int) -> np.ndarray:
-    """``base ** i`` modulo 2**64 for ``i`` in ``0..n - 1``."""
-    out = np.full(max(n, 1), base, dtype=np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
+    """``base ** i`` modulo 2**64 for ``i`` in ``0..n - 1``; a worker keeps the longest run it made."""
+    if len(_powers.get(base, ())) < n:
+        out = np.full(max(n, PIECE_BYTES), base, dtype=np.uint64)
+        out[0] = 1
+        _powers[base] = np.multiply.accumulate(out)
+    return _powers[base][:n]
+
+
+def span_hashes(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes of each span of ``data``.
+
+    A polynomial in the (scrambled) bytes, taken from prefix sums and shifted back to the span's
+    own start, so the work does not depend on how spans overlap.
+    """
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * powers(_BASE, len(data)), out=sums[1:])
+    back = powers(_BASE_INVERSE, len(data))
+    return mix((sums[start + size] - sums[start]) * back[start] + size.astype(np.uint64))
 
 
 def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -76,12 +95,7 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     ends = bounds[1:][bounds[1:] > 0] - 1
     stop[ends] = inside[ends]
     starts, stops = np.flatnonzero(start), np.flatnonzero(stop) + 1
-    # Polynomial hash of bytes from prefix sums, shifted back to the word's own start.
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((lower.astype(np.uint64) + np.uint64(1)) * powers(_BASE, len(data)), out=sums[1:])
-    inverse = powers(pow(_BASE, -1, 1 << 64), len(data))
-    hashes = mix((sums[stops] - sums[starts]) * inverse[starts] + (stops - starts).astype(np.uint64))
-    return hashes, np.searchsorted(starts, bounds)
+    return span_hashes(lower, starts, stops - starts), np.searchsorted(starts, bounds)
 
 
 def shingle_hashes(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
