@@ -14,8 +14,10 @@ import pyarrow as pa
 PIECE_BYTES = 2 << 20
 
 _UPPER_TO_LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Bytes that part words: ASCII white space, or everything ASCII but letters.
+SPACES = np.zeros(256, dtype=bool)
+SPACES[[0x20, *range(0x09, 0x0E)]] = True
+NOT_LETTERS = np.array([c < 128 and not chr(c).isalpha() for c in range(256)])
 
 # Multipliers for 64-bit mixing: odd constants of the splitmix64 generator.
 _MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
@@ -76,16 +78,17 @@ def span_hashes(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.nda
     return mix((sums[start + size] - sums[start]) * back[start] + size.astype(np.uint64))
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash every word of every text, A-Z lower-cased; words are runs without ASCII white space.
+def word_spans(data: np.ndarray, bounds: np.ndarray, between: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Words of every text: ``(lower-cased bytes, starts, stops, first)``.
 
-    Returns the 64-bit hashes in text order and, per text, the index of its first word (with a
-    closing total), so text ``i`` has ``hashes[first[i]:first[i + 1]]``.
+    ``first`` holds each text's first word (with a closing total), so text ``i`` has the words
+    ``first[i]:first[i + 1]``. Only A-Z are lower-cased.
     """
+    none = np.zeros(0, np.int64)
     if len(data) == 0:
-        return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
+        return data, none, none, np.zeros(len(bounds), np.int64)
     lower = np.frombuffer(data.tobytes().translate(_UPPER_TO_LOWER), dtype=np.uint8)
-    inside = ~_SPACE[lower]
+    inside = ~between[lower]
     start = inside.copy()
     start[1:] &= ~inside[:-1]
     begins = bounds[:-1][bounds[:-1] < len(data)]
@@ -94,8 +97,14 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     stop[:-1] &= ~inside[1:]
     ends = bounds[1:][bounds[1:] > 0] - 1
     stop[ends] = inside[ends]
-    starts, stops = np.flatnonzero(start), np.flatnonzero(stop) + 1
-    return span_hashes(lower, starts, stops - starts), np.searchsorted(starts, bounds)
+    starts = np.flatnonzero(start)
+    return lower, starts, np.flatnonzero(stop) + 1, np.searchsorted(starts, bounds)
+
+
+def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words (runs without ASCII white space) and each text's first word."""
+    lower, starts, stops, first = word_spans(data, bounds, SPACES)
+    return (span_hashes(lower, starts, stops - starts) if len(starts) else np.zeros(0, np.uint64)), first
 
 
 def shingle_hashes(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
