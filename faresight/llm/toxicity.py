@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -186,9 +187,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity
     """
 
     @F.pandas_udf("double")
-    def score(text):  # noqa: ANN001, ANN202
-        import pandas as pd
-
+    def score(text: pd.Series) -> pd.Series:
         return pd.Series(model.scores(pa.Array.from_pandas(text, type=pa.string())))
 
     return docs.withColumn(column, score("text"))
