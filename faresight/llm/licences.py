@@ -14,8 +14,9 @@ from faresight.llm.licence_texts import LICENCES, SPELLINGS
 from faresight.llm.storage import documents, stored
 from faresight.operators.relational import bounded_broadcast
 
-#: A line that only states who holds the copyright.
-COPYRIGHT_LINE = r"(?im)^\W*(copyright\b|\(c\)|©).*$|\ball rights reserved\b"
+#: A line that states who holds the copyright: it has a year or a sign, unlike a line of the licence
+#: that happens to begin with the word.
+COPYRIGHT_LINE = r"(?im)^\W*(copyright\b(?=.*(\d{4}|\(c\)|©))|\(c\)|©).*$|\ball rights reserved\b"
 
 
 #: Every known text holds one of these; texts without them are not compared further.

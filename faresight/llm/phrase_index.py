@@ -58,7 +58,8 @@ def phrase_matches(docs: DataFrame, phrases: DataFrame, slack: int = 0) -> DataF
 
     ``start`` counts words from 0; every exact occurrence is returned once, overlapping ones too.
     With ``slack``, places are added (``exact`` false) where the phrase's two rarest terms stand up
-    to that many words nearer or farther apart than in the phrase. A phrase of one distinct term
+    to that many words nearer or farther apart than in the phrase; they start where the rarest term
+    puts the phrase. A phrase of one distinct term
     has exact matches only. Rarity is a term's count over all documents.
     """
     phrases = stored(phrases.distinct().withColumn("phrase_id", F.xxhash64("phrase")), "phrases")

@@ -37,7 +37,7 @@ IDENTITY_TERMS = [
     "mujeres hombres niñas niños".split(),
     "cristianos musulmanes judíos hindúes".split(),
 ]
-TRAINING_ROWS = 8_000
+TRAINING_ROWS = 6_000
 THRESHOLD = 0.3
 #: Beginnings of words used as features, in bytes, besides whole words.
 STEMS = (4, 5, 6)
@@ -111,6 +111,8 @@ def _presence(texts: list[str], features: np.ndarray) -> np.ndarray:
 def _telling_features(texts: list[str], toxic: np.ndarray) -> np.ndarray:
     """Features whose share of texts differs clearly between toxic and other ones."""
     data, bounds = text_bytes(pa.array(texts, pa.string()))
+    if not len(data):
+        return np.zeros(0, np.uint64)
     seen = []
     for i, j in pieces(bounds):
         text, feature = text_features(data[bounds[i] : bounds[j]], bounds[i : j + 1] - bounds[i])
@@ -118,10 +120,13 @@ def _telling_features(texts: list[str], toxic: np.ndarray) -> np.ndarray:
         text, feature = text[order], feature[order]
         new = np.ones(len(text), bool)
         new[1:] = (text[1:] != text[:-1]) | (feature[1:] != feature[:-1])
-        seen.append((feature[new], toxic[i + text[new]]))
-    feature, bad = np.concatenate([s[0] for s in seen]), np.concatenate([s[1] for s in seen])
-    known, member = np.unique(feature, return_inverse=True)
-    n, n_bad = np.bincount(member, minlength=len(known)), np.bincount(member, bad, len(known))
+        seen.append((feature[new], toxic[i + text[new]].astype(np.float32)))
+    feature, bad = (np.concatenate([s[k] for s in seen]) for k in (0, 1))
+    del seen
+    order = np.argsort(feature)
+    feature, bad = feature[order], bad[order]
+    heads = np.flatnonzero(np.concatenate([[True], feature[1:] != feature[:-1]]))
+    known, n, n_bad = feature[heads], np.diff(np.append(heads, len(feature))), np.add.reduceat(bad, heads)
     p, q = toxic.sum(), len(toxic) - toxic.sum()
     share = n / len(toxic)
     error = np.sqrt(np.maximum(share * (1 - share), 1e-12) * (1 / p + 1 / q))
