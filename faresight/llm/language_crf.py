@@ -13,7 +13,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -222,14 +221,16 @@ def with_language(docs: DataFrame, field: LanguageField, column: str = "language
     that is NULL or has no letter is ``und`` with a score of 0. An existing column is replaced.
     """
 
-    @F.pandas_udf("lang string, score double, changes long")
-    def judge(text: pd.Series) -> pd.DataFrame:
-        if not field.languages:
-            return pd.DataFrame({"lang": [UNDETERMINED] * len(text), "score": 0.0, "changes": 0})
-        shares, changes = field.shares(pa.Array.from_pandas(text, type=pa.string()))
-        score = shares.max(axis=1)
-        lang = np.where(score > 0, np.array(field.languages, object)[shares.argmax(axis=1)], UNDETERMINED)
-        return pd.DataFrame({"lang": lang, "score": np.minimum(score, 1.0), "changes": changes})
+    @F.arrow_udf("lang string, score double, changes long")
+    def judge(text: pa.Array) -> pa.Array:
+        lang = np.full(len(text), UNDETERMINED, object)
+        score, changes = np.zeros(len(text)), np.zeros(len(text), np.int64)
+        if field.languages:
+            shares, changes = field.shares(text)
+            score = np.minimum(shares.max(axis=1), 1.0)
+            lang = np.where(score > 0, np.array(field.languages, object)[shares.argmax(axis=1)], UNDETERMINED)
+        columns = [pa.array(lang, pa.string()), pa.array(score), pa.array(changes)]
+        return pa.StructArray.from_arrays(columns, ["lang", "score", "changes"])
 
     return docs.withColumn(column, judge("text"))
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faresight.llm.storage import documents
-from faresight.llm.text_arrays import pieces, text_bytes
+from faresight.llm.text_arrays import pieces, span_hashes, text_bytes
 from faresight.llm.token_coder import BLOCK_TOKENS, Table, decode_block, encode_block
 from faresight.session import run_dir
 
@@ -46,8 +46,8 @@ class PieceEncoder:
     """Encodes texts with a tokenizer that never joins text across a space or line break.
 
     Texts are cut at spaces and line breaks and, where an ASCII letter meets a comma or full stop,
-    in between. Different pieces are encoded once and their ids remembered, many of them in one
-    call, parted by a digit. Pieces with characters that could matter beyond themselves (digits,
+    in between. Different pieces are encoded once, many of them in one call, parted by a digit, and
+    their ids remembered under a 64-bit hash of the piece. Pieces with characters that could matter beyond themselves (digits,
     special tokens) are encoded one by one.
     """
 
@@ -60,44 +60,49 @@ class PieceEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._known: dict[str, int] = {}
-        self._ids, self._lengths = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        self._known, self._order = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self._ids, self._lengths = np.zeros(0, np.uint32), np.zeros(0, np.int32)
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, new: list[str]) -> None:
-        plain = [p for p in new if not any(c in p for c in "0<|")]
-        odd = [p for p in new if any(c in p for c in "0<|")]
-        ids, lengths = [], []
+    def _learn(self, new: pa.Array, hashes: np.ndarray) -> None:
+        odd = pc.match_substring_regex(new, f"[{_PARTING}<|]").to_numpy(zero_copy_only=False)
+        plain = new.filter(pa.array(~odd)).to_pylist()
+        ids, lengths = [self._ids], [self._lengths]
         for i in range(0, len(plain), 1000):
             own = np.array(self._encode([f" {_PARTING} ".join([*plain[i : i + 1000], ""])])[0], np.uint32)
             ends = np.flatnonzero(own == self._parting[0])
             ids.append(np.delete(own, ends))
-            lengths.append(np.diff(ends, prepend=-1) - 1)
-        for own in self._encode(odd):
+            lengths.append((np.diff(ends, prepend=-1) - 1).astype(np.int32))
+        for own in self._encode(new.filter(pa.array(odd)).to_pylist()):
             ids.append(np.array(own, np.uint32))
-            lengths.append(np.array([len(own)]))
-        for piece in (*plain, *odd):
-            self._known[piece] = len(self._known)
-        self._ids.extend(ids)
-        self._lengths.extend(lengths)
+            lengths.append(np.array([len(own)], np.int32))
+        self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths)
+        known = np.concatenate([self._known, hashes[~odd], hashes[odd]])
+        order = np.concatenate([self._order, len(self._order) + np.arange(len(hashes))])
+        sort = np.argsort(known)
+        self._known, self._order = known[sort], order[sort]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of some texts in order, and the number of ids of each text."""
         apart = pc.replace_substring_regex(pc.fill_null(texts, ""), r"([A-Za-z])([.,])", r"\1 \2")
         cut = pc.split_pattern(pc.replace_substring(apart, "\n", " "), " ")
         coded = cut.flatten().dictionary_encode()
-        different = coded.dictionary.to_pylist()
+        different = coded.dictionary
+        data, bounds = text_bytes(different)
+        hashes = span_hashes(np.append(data, np.uint8(0)), bounds[:-1], np.diff(bounds))
         if len(self._known) > REMEMBERED:
             self._forget()
-        if new := [p for p in different if p not in self._known]:
-            self._learn(new)
-        self._ids, self._lengths = [np.concatenate(self._ids)], [np.concatenate(self._lengths)]
-        length, ids = self._lengths[0], self._ids[0]
-        place = np.fromiter(map(self._known.__getitem__, different), np.int64, len(different))
+        place = np.searchsorted(self._known, hashes)
+        new = place == len(self._known)
+        new[~new] = self._known[place[~new]] != hashes[~new]
+        if new.any():
+            self._learn(different.filter(pa.array(new)), hashes[new])
+        length, ids = self._lengths, self._ids
+        place = self._order[np.searchsorted(self._known, hashes)]
         at = place[coded.indices.to_numpy()] if len(different) else np.zeros(0, np.int64)
-        start, size = (np.cumsum(length) - length)[at], length[at]
+        start, size = (np.cumsum(length) - length)[at], length[at].astype(np.int64)
         done = np.concatenate([[0], np.cumsum(size)])
         out = ids[np.repeat(start - done[:-1], size) + np.arange(done[-1])]
         bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(cut).to_numpy())])
@@ -158,6 +163,7 @@ def write_token_files(
                     ids, tokens, lengths, number = [], [], [], number + 1
         if ids:
             yield _segment(task, number, pa.concat_arrays(ids), np.concatenate(tokens), np.concatenate(lengths))
+        pa.default_memory_pool().release_unused()  # the worker process lives on
 
     (
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")

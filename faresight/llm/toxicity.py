@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -191,9 +190,9 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity
     A column that already has the new name is replaced.
     """
 
-    @F.pandas_udf("double")
-    def score(text: pd.Series) -> pd.Series:
-        return pd.Series(model.scores(pa.Array.from_pandas(text, type=pa.string())))
+    @F.arrow_udf("double")
+    def score(text: pa.Array) -> pa.Array:
+        return pa.array(model.scores(text))
 
     return docs.withColumn(column, score("text"))
 

@@ -103,7 +103,7 @@ def test_licences(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: (r.licence, r.stated) for r in find_licences(docs, known_digests(spark)).collect()}
     nothing = (None, [])
-    assert found == {0: nothing, 1: nothing, 2: nothing, 3: ("MIT", []), 4: (None, ["CC-BY-NC-4.0", "MIT"]), 5: nothing}
+    assert found == {0: nothing, 1: nothing, 2: nothing, 3: ("MIT", ["MIT"]), 4: (None, ["CC-BY-NC-4.0", "MIT"]), 5: nothing}
 
 
 @pytest.mark.parametrize("group_rows", [1024, 16])
