@@ -18,11 +18,11 @@ _FIELD_PATTERN = r',("(?:[^"]++|"")*+"(?=,|$)|[^,]*+)'
 # A whole, correctly quoted field.
 _QUOTED_PATTERN = r'^"(?:[^"]++|"")*+"$'
 
-# Strict spellings of typed values.
-INTEGER_TEXT = r"^[+-]?[0-9]+(\.0*)?$"
-PLAIN_INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+# Strict spellings of typed values. ``\z`` is the very end: ``$`` would allow a line break there.
+INTEGER_TEXT = r"^[+-]?[0-9]+(\.0*)?\z"
+PLAIN_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 
 
 def csv_raw_fields(line: Column) -> Column:

@@ -200,6 +200,10 @@ def inferred_type(text: Column) -> tuple[Column, Column]:
     return all_bigint, all_double
 
 
+#: How the error of a strict load begins.
+BAD_LINE = "untypable CSV line"
+
+
 def _checked_file_name(bound: DataFrame):
     """``file_name``, failing the running job at a bad line.
 
@@ -207,7 +211,7 @@ def _checked_file_name(bound: DataFrame):
     the typing projections with every column's parsing inlined into its condition.
     """
     message = F.concat(
-        F.lit("untypable CSV line "), F.col("file_name"), F.lit(":"), F.col("line_number").cast("string"),
+        F.lit(f"{BAD_LINE} "), F.col("file_name"), F.lit(":"), F.col("line_number").cast("string"),
         F.lit(" column "), F.coalesce(F.col("bad_column"), F.lit("<field count>")),
     )
     return F.when(F.col("is_bad"), F.raise_error(message)).otherwise(F.col("file_name")).alias("file_name")

@@ -80,5 +80,7 @@ def pagerank(
         )
         if change is not None and change < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still change by more than {tolerance} after {done} steps")
     total = ranks.agg(F.sum("rank")).first()[0]
     return ranks.select("node", (F.col("rank") / F.lit(total)).alias("rank"))

@@ -208,18 +208,6 @@ def top_tip_dropoff_zone(spark: SparkSession, data_dir: str, zone: str = TIP_PIC
     return largest_tip_by_dropoff_zone(spark, data_dir, zone).limit(1)
 
 
-LARGEST_TIP_BY_DROPOFF_ZONE_SQL = f"""
-SELECT lu.Zone, MAX({nan_null('gt.tip_amount')}) AS largest_tip
-FROM (SELECT g.PULocationID, g.DOLocationID, g.tip_amount
-      FROM green_trips g JOIN taxi_zones l ON g.PULocationID = l.LocationID AND l.Zone = 'Harlow Creek North') gt
-JOIN taxi_zones lu ON gt.DOLocationID = lu.LocationID
-GROUP BY lu.Zone
-ORDER BY largest_tip DESC NULLS FIRST, lu.Zone ASC NULLS LAST
-"""
-
-TOP_TIP_DROPOFF_ZONE_SQL = LARGEST_TIP_BY_DROPOFF_ZONE_SQL.rstrip() + "\nLIMIT 1\n"
-
-
 # ---------------------------------------------------------------- all four answers
 
 
@@ -253,11 +241,3 @@ def answer_row(
 def trip_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four trip questions answered together in one row."""
     return answer_row(read_table(spark, data_dir, "green_trips"), read_table(spark, data_dir, "taxi_zones"))
-
-
-TRIP_ANSWERS_SQL = f"""
-SELECT (SELECT count FROM ({SHORT_TRIP_COUNT_SQL})) AS short_trips,
-       (SELECT pickup_day FROM ({LONGEST_TRIP_DAY_SQL})) AS longest_trip_day,
-       (SELECT Zone FROM ({TOP_REVENUE_PICKUP_ZONE_SQL})) AS top_revenue_zone,
-       (SELECT Zone FROM ({TOP_TIP_DROPOFF_ZONE_SQL})) AS top_tip_zone
-"""

@@ -9,14 +9,17 @@ quotes removed, missing markers read as NULL and declared columns typed strictly
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from faresight.functions.missing import marker_to_null
 from faresight.operators.csv_typing import (
+    BAD_LINE,
     bind_declared,
     data_rows,
     file_headers,
@@ -179,7 +182,9 @@ def append_months(lines: DataFrame, months, table: str) -> LoadReport:
         try:
             rows = typed_trips(month_files(lines, year, month), strict=True)
             append_table(rows, table)
-        except Exception as error:  # the step fails; earlier appends stay
+        except PySparkException as error:
+            if BAD_LINE not in str(error):  # anything but a bad line is a fault of the run
+                raise
             report.failed_steps.append(((year, month), str(error).splitlines()[0][:300]))
     report.rows = lines.sparkSession.table(table).count() if lines.sparkSession.catalog.tableExists(table) else 0
     return report
@@ -193,7 +198,8 @@ def append_yellow_month(
 ) -> DataFrame:
     """Append months of typed yellow trips to one table and return the table."""
     target = table or f"{run_database(spark, 'append_yellow_month')}.{DEFAULT_TABLE}"
-    append_months(_lines(spark, data_dir), months, target)
+    for step, reason in append_months(_lines(spark, data_dir), months, target).failed_steps:
+        logging.getLogger(__name__).warning("month %s was not appended: %s", step, reason)
     return spark.table(target)
 
 

@@ -3,7 +3,7 @@
 The landing folder is read as a text file stream (``maxFilesPerTrigger`` files per micro-batch,
 oldest first). Each micro-batch is processed by ``foreachBatch``:
 
-1. lines are numbered within their files (:func:`faresight.sources.text_lines.number_lines`);
+1. lines are numbered within their files (:func:`faresight.sources.text_lines.number_lines_by_path`);
 2. files whose name an earlier batch already loaded are skipped (a loaded-files log);
 3. lines are bound to the 18 declared columns by header name and typed; undeclared columns
    are dropped; lines that fail typing or have the wrong field count go to the quarantine;
@@ -25,7 +25,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from faresight.operators.csv_typing import bind_declared, file_headers
 from faresight.schemas import YELLOW_COLUMNS, yellow_type
-from faresight.sources.text_lines import number_lines
+from faresight.sources.text_lines import number_lines_by_path
+from faresight.streaming.file_source import NO_AGE_LIMIT
 
 DECLARED = {c: yellow_type(c) for c in YELLOW_COLUMNS}
 
@@ -77,7 +78,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def _process_batch(paths: IngestPaths, progress: IngestProgress):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        lines = number_lines(batch)
+        # Of files with one name that land together, the first path counts.
+        paths_of = batch.groupBy("file_name").agg(F.min("file_path").alias("file_path"))
+        lines = number_lines_by_path(batch).join(paths_of, ["file_name", "file_path"], "left_semi").drop("file_path")
         if _exists(spark, paths.loaded_files):
             earlier = spark.read.parquet(paths.loaded_files).where(F.col("batch_id") < batch_id).select("file_name")
             lines = lines.join(earlier, "file_name", "left_anti")
@@ -120,6 +123,7 @@ def ingest_landed(spark: SparkSession, paths: IngestPaths, max_files_per_trigger
     stream = (
         spark.readStream.format("text")
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", NO_AGE_LIMIT)
         .load(paths.landing)
         .select(
             F.col("_metadata.file_path").alias("file_path"),

@@ -11,6 +11,9 @@ landed and stops.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import timedelta
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +31,7 @@ from faresight.plans.sqltext import exact_sum as exact_sum_sql
 from faresight.session import run_dir
 from faresight.sources.tables import table_path
 from faresight.sources.text_lines import single_file_glob
+from faresight.streaming.file_source import NO_AGE_LIMIT
 from faresight.streaming.versioned_sink import batch_writer, read_latest
 
 
@@ -48,6 +52,7 @@ def trip_stream(spark: SparkSession, source: str, schema, max_files_per_trigger:
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", NO_AGE_LIMIT)
         .parquet(source)
     )
 
@@ -225,27 +230,42 @@ FROM green_trips g JOIN taxi_zones z ON g.PULocationID = z.LocationID GROUP BY 1
 # ---------------------------------------------------------------- de-duplication
 
 
-def deduplicated(trips: DataFrame, memory: str = "1 hour") -> DataFrame:
-    """Trips without repeats seen within ``memory`` of event time (NaN read as NULL)."""
-    rows = nan_as_null(trips)
-    keyed = rows.withColumn("event_time", ntz_to_instant(F.col("lpep_pickup_datetime")))
-    return keyed.withWatermark("event_time", memory).dropDuplicates(keyed.columns).select(*rows.columns)
+def _keep_new_rows(output: str, hours: int):
+    """Write a micro-batch's distinct rows but for those kept before, within the latest hours."""
 
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = nan_as_null(batch).distinct()
+        if batch_id:
+            kept = spark.read.parquet(output).where(F.col("batch_id") < batch_id)
+            latest = kept.agg(F.max("lpep_pickup_datetime")).first()[0]
+            if latest is not None:
+                recent = kept.where(F.col("lpep_pickup_datetime") >= F.lit(latest - timedelta(hours=hours)))
+                recent = recent.select([F.col(c).alias(f"kept_{c}") for c in rows.columns])
+                same = [F.col(c).eqNullSafe(F.col(f"kept_{c}")) for c in rows.columns]
+                rows = rows.join(recent, reduce(and_, same), "left_anti")
+        rows.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
-def run_dedupe(spark: SparkSession, source: str, schema, paths: StreamPaths) -> DataFrame:
-    """Append kept rows to a Parquet file sink (exactly once through its commit log)."""
-    rows = deduplicated(trip_stream(spark, source, schema))
+    return process
+
+
+def run_dedupe(spark: SparkSession, source: str, schema, paths: StreamPaths, hours: int = 1) -> DataFrame:
+    """Keep each distinct trip of the stream (NaN read as NULL), however late it lands.
+
+    A row is dropped if its micro-batch holds it already, or if it was kept before and was picked
+    up no more than ``hours`` before the latest pickup kept. Older repeats may stay. A replayed
+    micro-batch replaces its own folder.
+    """
     query = (
-        rows.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", paths.output)
+        trip_stream(spark, source, schema)
+        .writeStream.foreachBatch(_keep_new_rows(paths.output, hours))
         .option("checkpointLocation", paths.checkpoint)
         .queryName("trip_dedupe")
         .trigger(availableNow=True)
         .start()
     )
     run_until_drained(query)
-    return spark.read.schema(rows.schema).parquet(paths.output)
+    return spark.read.parquet(paths.output).select([f.name for f in schema.fields])
 
 
 def streaming_trip_dedupe(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:

@@ -34,7 +34,6 @@ UNORDERED = [
     (zr.zone_lookup_conflicts, zr.ZONE_LOOKUP_CONFLICTS_SQL),
     (zr.trips_with_zone_names, zr.TRIPS_WITH_ZONE_NAMES_SQL),
     (tq.short_trip_count, tq.SHORT_TRIP_COUNT_SQL),
-    (tq.trip_answers, tq.TRIP_ANSWERS_SQL),
     (gr.trip_speed_by_hour, gr.TRIP_SPEED_BY_HOUR_SQL),
     (gr.tip_rate_by_pickup_zone, gr.TIP_RATE_BY_PICKUP_ZONE_SQL),
 ]
@@ -42,8 +41,6 @@ UNORDERED = [
 ORDERED = [
     (tq.revenue_by_pickup_zone, tq.REVENUE_BY_PICKUP_ZONE_SQL),
     (tq.top_revenue_pickup_zone, tq.TOP_REVENUE_PICKUP_ZONE_SQL),
-    (tq.largest_tip_by_dropoff_zone, tq.LARGEST_TIP_BY_DROPOFF_ZONE_SQL),
-    (tq.top_tip_dropoff_zone, tq.TOP_TIP_DROPOFF_ZONE_SQL),
     (tq.longest_trip_day, tq.LONGEST_TRIP_DAY_SQL),
     (zr.top_zone_pairs_by_revenue, zr.TOP_ZONE_PAIRS_BY_REVENUE_SQL),
 ]
@@ -68,3 +65,26 @@ def test_longest_trips_order(spark, sf001):
     keys = [(-r.trip_distance, r.lpep_pickup_datetime) for r in rows]
     assert keys == sorted(keys)
     assert all(r.trip_distance < 100 for r in rows)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_largest_tips_by_plain_reading(spark, request, folder):
+    import math
+
+    data_dir = request.getfixturevalue(folder)
+    zones = [(r.LocationID, r.Zone) for r in spark.read.parquet(f"{data_dir}/taxi_zones.parquet").collect()]
+    trips = spark.read.parquet(f"{data_dir}/green_trips.parquet").select("PULocationID", "DOLocationID", "tip_amount")
+    start = {i for i, name in zones if name == tq.TIP_PICKUP_ZONE}
+    largest = {}
+    for pickup, dropoff, tip in trips.collect():
+        tip = None if tip is None or math.isnan(tip) else tip
+        for i, name in zones:
+            if pickup in start and dropoff is not None and i == dropoff:
+                best = largest.setdefault(name, None)
+                largest[name] = tip if best is None else best if tip is None else max(best, tip)
+    expected = sorted(largest.items(), key=lambda x: (x[1] is not None, -(x[1] or 0), x[0] is None, x[0] or ""))
+    assert [tuple(r) for r in tq.largest_tip_by_dropoff_zone(spark, data_dir).collect()] == expected
+    assert tq.top_tip_dropoff_zone(spark, data_dir).first().Zone == expected[0][0]
+    answers = tq.trip_answers(spark, data_dir).first()
+    assert answers.top_tip_zone == expected[0][0]
+    assert answers.short_trips == tq.short_trip_count(spark, data_dir).first()[0]
