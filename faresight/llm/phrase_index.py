@@ -24,9 +24,25 @@ _NO_ID = -(2**63)
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+def plain_words(text: Column) -> Column:
+    """The words of a text in order, A-Z lower-cased, parted by single spaces; NULL has none."""
+    text = F.coalesce(text, F.lit(""))
+    # ``lower`` is much faster, but only right where it has no other letters to change.
+    lower = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(F.translate(text, _UPPER, _LOWER))
+    return F.trim(F.regexp_replace(lower, BETWEEN_WORDS, " "))
+
+
 def words(text: Column) -> Column:
-    """The words of a text in order, A-Z lower-cased; NULL has none."""
-    return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), _UPPER, _LOWER), BETWEEN_WORDS), "")
+    """The words of a text as a list."""
+    return F.array_remove(F.split(plain_words(text), " "), "")
+
+
+def word_texts(docs: DataFrame) -> DataFrame:
+    """``docs(doc_id, text)`` with ``text`` reduced to its words, and ``n_words``; stored, as every search step reads it."""
+    plain = docs.select("doc_id", plain_words(F.col("text")).alias("text"))
+    spaces = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" "), F.lit("")))
+    count = F.when(F.col("text") == "", 0).otherwise(spaces + 1).cast("long")
+    return stored(plain.withColumn("n_words", count), "phrases")
 
 
 def phrase_windows(items: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
@@ -36,25 +52,25 @@ def phrase_windows(items: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     return listed.select("item_id", F.explode(F.transform(starts, lambda i: F.slice("w", i, size))).alias("phrase"))
 
 
-def postings(docs: DataFrame, terms: DataFrame, context: int = 0) -> DataFrame:
-    """The inverted index ``(term, doc_id, position)`` of ``docs(doc_id, text)`` for ``terms(term)``.
+def postings(texts: DataFrame, terms: DataFrame, context: int = 0) -> DataFrame:
+    """The inverted index ``(term, doc_id, position)`` of :func:`word_texts` for ``terms(term)``.
 
-    With ``context``, each posting also holds the words up to that many places before and after.
+    With ``context``, postings of the terms marked ``rare`` also hold the words up to that many
+    places before and after.
     """
-    listed = docs.select("doc_id", words(F.col("text")).alias("w"))
+    listed = texts.select("doc_id", F.split("text", " ").alias("w"))
     # The outer form keeps Spark from splitting each text a second time to filter empty lists.
     every = listed.select("doc_id", "w", F.posexplode_outer("w").alias("position", "term"))
     found = every.join(bounded_broadcast(terms, BROADCAST_ROWS), "term")
     if not context:
         return found.select("term", "doc_id", "position")
     first = F.greatest(F.col("position") - context, F.lit(0))
-    return found.select(
-        "term", "doc_id", "position", F.slice("w", first + 1, F.col("position") - first + context + 1).alias("around")
-    )
+    around = F.when(F.col("rare"), F.slice("w", first + 1, F.col("position") - first + context + 1))
+    return found.select("term", "doc_id", "position", around.alias("around"))
 
 
 def phrase_matches(docs: DataFrame, phrases: DataFrame, slack: int = 0) -> DataFrame:
-    """Where the word lists ``phrases(phrase)`` occur in ``docs``: ``(phrase, doc_id, start, exact)``.
+    """Where the word lists ``phrases(phrase)`` occur in ``docs(doc_id, text)``: ``(phrase, doc_id, start, exact)``.
 
     ``start`` counts words from 0; every exact occurrence is returned once, overlapping ones too.
     With ``slack``, places are added (``exact`` false) where the phrase's two rarest terms stand up
@@ -62,9 +78,13 @@ def phrase_matches(docs: DataFrame, phrases: DataFrame, slack: int = 0) -> DataF
     puts the phrase. A phrase of one distinct term
     has exact matches only. Rarity is a term's count over all documents.
     """
+    return _matches(word_texts(docs), phrases, slack)
+
+
+def _matches(texts: DataFrame, phrases: DataFrame, slack: int) -> DataFrame:
     phrases = stored(phrases.distinct().withColumn("phrase_id", F.xxhash64("phrase")), "phrases")
     places = phrases.select("phrase_id", F.posexplode("phrase").alias("offset", "term"))
-    counts = stored(postings(docs, places.select("term").distinct()).groupBy("term").count(), "phrases")
+    counts = stored(postings(texts, places.select("term").distinct()).groupBy("term").count(), "phrases")
     longest = phrases.agg(F.max(F.size("phrase"))).first()[0] or 1
     # The rarest terms of each phrase, at their first place in it; an absent term rules it out.
     by = F.array_sort(F.collect_list(F.struct(F.coalesce("count", F.lit(0)).alias("n"), "offset", "term")))
@@ -75,35 +95,46 @@ def phrase_matches(docs: DataFrame, phrases: DataFrame, slack: int = 0) -> DataF
         .groupBy("phrase_id")
         .agg(by.alias("by"))
         .where(F.col("by")[0]["n"] > 0)
+        .select("phrase_id", F.col("by")[0].alias("rare"), F.get("by", F.lit(1)).alias("next"))
     )
-    ranked = stored(
-        ranked.select("phrase_id", F.col("by")[0].alias("rare"), F.get("by", F.lit(1)).alias("next")), "phrases"
+    ranked = stored(ranked.join(phrases, "phrase_id"), "phrases")
+    terms = ranked.select("rare.term", F.lit(True).alias("rare")).union(
+        ranked.where("next IS NOT NULL").select("next.term", F.lit(False))
     )
-    terms = ranked.select("rare.term").union(ranked.where("next IS NOT NULL").select("next.term")).distinct()
-    index = stored(postings(docs, terms, longest), "phrases")
+    terms = stored(terms.groupBy("term").agg(F.max("rare").alias("rare")), "phrases")
+    index = stored(postings(texts, terms, longest), "phrases")
 
-    def starts(which: str, *columns: str) -> DataFrame:
+    def starts(which: str, *columns: Column) -> DataFrame:
+        """The index's postings of each phrase's term, shifted back to where the phrase would start."""
         of = ranked.where(F.col(which).isNotNull()).select(
-            "phrase_id", F.col(which)["term"].alias("term"), F.col(which)["offset"].alias("offset"), F.col("next").isNull().alias("lone")
+            "phrase_id", "phrase", F.col(which)["term"].alias("term"), F.col(which)["offset"].alias("offset"), F.col("next").isNull().alias("lone")
         )
         return index.join(bounded_broadcast(of, BROADCAST_ROWS), "term").select(
             "phrase_id", "doc_id", (F.col("position") - F.col("offset")).alias("start"), *columns
         )
 
-    rare = starts("rare", "position", "offset", "around", "lone")
-    near = starts("next").select("phrase_id", "doc_id", F.col("start").alias("other"))
-    reach = F.sequence(F.col("other") - slack, F.col("other") + slack)
-    near = near.select("phrase_id", "doc_id", "other", F.explode(reach).alias("start"))
-    near = near.groupBy("phrase_id", "doc_id", "start").agg(F.max(F.col("other") == F.col("start")).alias("aligned"))
-    met = rare.where("NOT lone").join(near, ["phrase_id", "doc_id", "start"])
-    met = met.unionByName(rare.where("lone").withColumn("aligned", F.lit(True)))
     # ``around`` starts at the larger of 0 and ``longest`` words before the position.
-    head = F.col("start") - F.greatest(F.col("position") - longest, F.lit(0))
-    same = F.col("aligned") & (F.col("start") >= 0) & (
-        F.slice("around", F.greatest(head, F.lit(0)) + 1, F.size("phrase")) == F.col("phrase")
+    begin = F.col("position") - F.col("offset")
+    head = F.greatest(begin - F.greatest(F.col("position") - longest, F.lit(0)), F.lit(0))
+    same = (begin >= 0) & (F.slice("around", head + 1, F.size("phrase")) == F.col("phrase"))
+    rare = starts("rare", same.alias("same"), F.col("lone"))
+    # Starts at most ``slack`` apart meet in a block of places; one near a block's edge is in two.
+    width = 4 * slack + 1
+    block = F.floor(F.col("start") / width).alias("block")
+    near = starts("next").withColumnRenamed("start", "other")
+    reach = F.array_distinct(F.array(*(F.floor((F.col("other") + d) / width) for d in (-slack, slack))))
+    near = near.select("phrase_id", "doc_id", "other", F.explode(reach).alias("block"))
+    met = (
+        rare.where("NOT lone")
+        .select("*", block)
+        .join(near, ["phrase_id", "doc_id", "block"])
+        .where(F.abs(F.col("start") - F.col("other")) <= slack)
+        .select("phrase_id", "doc_id", "start", (F.col("same") & (F.col("start") == F.col("other"))).alias("exact"), "lone")
     )
-    found = met.join(bounded_broadcast(phrases, BROADCAST_ROWS), "phrase_id").withColumn("exact", same)
-    return found.where("exact" if not slack else "exact OR NOT lone").select("phrase", "doc_id", "start", "exact")
+    met = met.union(rare.where("lone").select("phrase_id", "doc_id", "start", F.col("same").alias("exact"), "lone"))
+    met = met.groupBy("phrase_id", "doc_id", "start").agg(F.max("exact").alias("exact"), F.first("lone").alias("lone"))
+    found = met.where("exact" if not slack else "exact OR NOT lone").join(bounded_broadcast(phrases, BROADCAST_ROWS), "phrase_id")
+    return found.select("phrase", "doc_id", "start", "exact")
 
 
 def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS, slack: int = 2) -> DataFrame:
@@ -118,8 +149,9 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS, s
     ``doc_id`` share their matches, and a row without ``doc_id`` is matched like the others.
     """
     keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), "text")
+    texts = word_texts(keyed)
     windows = stored(phrase_windows(items, size).distinct(), "phrases")
-    found = stored(phrase_matches(keyed, windows.select("phrase"), slack), "phrases")
+    found = stored(_matches(texts, windows.select("phrase"), slack), "phrases")
     # Union of the word ranges of a document, taken in order of their starts.
     spans = F.array_sort(F.collect_set(F.when(F.col("exact"), F.struct("start", (F.col("start") + F.size("phrase")).alias("stop")))))
     covered = F.aggregate(
@@ -142,7 +174,7 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS, s
     named = F.array_sort(F.collect_list(F.when(F.col("exact"), F.col("item_id").cast("string"))))
     per_doc = per_item.groupBy("doc_id").agg(named.alias("items"), F.count_if(~F.col("exact")).alias("n_near"))
     return (
-        keyed.select("doc_id", F.size(words(F.col("text"))).cast("long").alias("n_words"))
+        texts.select("doc_id", "n_words")
         .join(hits.join(per_doc, "doc_id"), "doc_id", "left")
         .select(
             F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id"),
