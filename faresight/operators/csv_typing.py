@@ -76,6 +76,13 @@ def _ref(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def _position(column: str) -> Column:
+    """1-based place of ``column`` in ``header``: the same spelling first, else one that differs in case; 0 if absent."""
+    exact = F.array_position("header", F.lit(column))
+    folded = F.array_position(F.transform("header", F.lower), F.lower(F.lit(column)))
+    return F.when(exact > 0, exact).otherwise(folded).cast("int")
+
+
 def with_header(lines: DataFrame, columns: list[str], headers: DataFrame | None = None) -> DataFrame:
     """Data rows joined with their file's header and the header position of each column.
 
@@ -87,7 +94,7 @@ def with_header(lines: DataFrame, columns: list[str], headers: DataFrame | None
     positions = stored.select(
         "file_name",
         "header",
-        *[F.array_position(F.col("header"), F.lit(c)).cast("int").alias(_pos(c)) for c in columns],
+        *[_position(c).alias(_pos(c)) for c in columns],
     )
     data = data_rows(lines)
     joined = data.join(bounded_broadcast(positions, HEADER_BROADCAST_MAX_FILES), "file_name", "inner")
@@ -174,14 +181,16 @@ def _value(column: str) -> str:
 def undeclared_columns(lines: DataFrame, declared: list[str], headers: DataFrame | None = None) -> list[str]:
     """Names in the files' headers that are not declared, in order of first appearance.
 
-    Reads only header lines (one per file), so the list is small metadata.
+    Names that differ only in case are one column, as in Spark's tables, under the spelling that
+    appears first. Reads only header lines (one per file), so the list is small metadata.
     """
     names = (
         (headers if headers is not None else header_rows(lines))
         .select(F.posexplode("header").alias("pos", "name"))
-        .where(~F.col("name").isin(declared))
-        .groupBy("name")
-        .agg(F.min("pos").alias("pos"))
+        .where(~F.lower("name").isin([c.lower() for c in declared]))
+        .groupBy(F.lower("name"))
+        .agg(F.min(F.struct("pos", "name")).alias("first"))
+        .select("first.*")
         .orderBy("pos", "name")
         .collect()
     )
@@ -204,17 +213,13 @@ def inferred_type(text: Column) -> tuple[Column, Column]:
 BAD_LINE = "untypable CSV line"
 
 
-def _checked_file_name(bound: DataFrame):
-    """``file_name``, failing the running job at a bad line.
-
-    The check sits in a projected value rather than a filter: a filter would be pushed below
-    the typing projections with every column's parsing inlined into its condition.
-    """
+def _error() -> Column:
+    """What is wrong with a row of :func:`bind_declared`; NULL for a good one."""
     message = F.concat(
         F.lit(f"{BAD_LINE} "), F.col("file_name"), F.lit(":"), F.col("line_number").cast("string"),
         F.lit(" column "), F.coalesce(F.col("bad_column"), F.lit("<field count>")),
     )
-    return F.when(F.col("is_bad"), F.raise_error(message)).otherwise(F.col("file_name")).alias("file_name")
+    return F.when(F.col("is_bad"), message)
 
 
 def infer_column_types(lines: DataFrame, columns: list[str], headers: DataFrame | None = None) -> dict[str, str]:
@@ -251,13 +256,19 @@ def typed_rows(
 
 
 def typed_columns(bound: DataFrame, declared: Mapping[str, str], extra_types: Mapping[str, str], strict: bool) -> DataFrame:
-    """Final typed columns of :func:`bind_declared` output; bad lines fail the job or are left out."""
-    rows = bound if strict else bound.where(~F.col("is_bad"))
-    return rows.select(
-        _checked_file_name(rows) if strict else F.col("file_name"),
-        "index",
-        *[_ref(c) for c in declared],
-        *[_ref(c).try_cast(t).alias(c) for c, t in extra_types.items()],
+    """Final typed columns of :func:`bind_declared` output; bad lines fail the job or are left out.
+
+    A strict read checks in every column, so that it fails whichever columns a query selects. The
+    check is not a filter: that would be pushed below the typing projections with every column's
+    parsing inlined into its condition.
+    """
+    columns = {"file_name": F.col("file_name"), "index": F.col("index")}
+    columns |= {c: _ref(c) for c in declared} | {c: _ref(c).try_cast(t) for c, t in extra_types.items()}
+    if not strict:
+        return bound.where(~F.col("is_bad")).select(*[value.alias(c) for c, value in columns.items()])
+    bad = F.col("_error").isNotNull()
+    return bound.withColumn("_error", _error()).select(
+        *[F.when(bad, F.raise_error(F.col("_error"))).otherwise(value).alias(c) for c, value in columns.items()]
     )
 
 
