@@ -1,11 +1,10 @@
-"""Exact repeated-row detection and removal that shuffles little when repeats are rare.
+"""Exact repeated-row detection that shuffles little when repeats are rare.
 
 Grouping by every column shuffles every full row. Instead, each row gets a 64-bit hash of its
 values (NaN made canonical and -0.0 read as 0.0, matching Spark's grouping); one aggregate
-finds the hashes seen more than once, shuffling only (hash, count) pairs. A row whose hash is
-unique has no equal row and passes through without a shuffle; only rows with a repeated hash
-(true repeats and rare collisions) are grouped exactly. The set of repeated hashes is
-broadcast after a size check, with a shuffle join beyond it.
+finds the hashes seen more than once, shuffling only (hash, count) pairs. Only rows with a
+repeated hash (true repeats and rare collisions) are grouped exactly. The set of repeated hashes
+is stored once and broadcast after a size check, with a shuffle join beyond it.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from faresight.operators.relational import bounded_broadcast
+from faresight.operators.relational import materialized_broadcast
 
 _HASH = "_row_hash"
 
@@ -42,18 +41,9 @@ def repeated_hashes(df: DataFrame) -> DataFrame:
 def duplicate_groups(df: DataFrame) -> DataFrame:
     """Every group of identical rows with at least two copies, with ``copies``."""
     columns = df.columns
-    candidates = df.withColumn(_HASH, row_hash(df)).join(bounded_broadcast(repeated_hashes(df)), _HASH, "left_semi")
+    candidates = df.withColumn(_HASH, row_hash(df)).join(materialized_broadcast(repeated_hashes(df)), _HASH, "left_semi")
     return (
         candidates.groupBy(*[_ref(c) for c in columns])
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """``df`` without repeated rows; rows with a unique hash are never shuffled."""
-    tagged = df.withColumn(_HASH, row_hash(df))
-    repeated = bounded_broadcast(repeated_hashes(df))
-    unique = tagged.join(repeated, _HASH, "left_anti").drop(_HASH)
-    resolved = tagged.join(repeated, _HASH, "left_semi").drop(_HASH).distinct()
-    return unique.unionByName(resolved)

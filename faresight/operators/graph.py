@@ -1,13 +1,13 @@
 """PageRank over a weighted directed graph, as distributed power iteration.
 
 Each iteration joins the ranks to the out-edges (weights already divided by the source's
-total out-weight), sums contributions per target and adds the teleport and dangling mass. The
-dangling mass is one aggregate attached through a one-row join. A step reads the previous
-ranks twice, so the ranks are checkpointed (reliable storage under ``spark.checkpoint.dir``)
-every ``block`` steps: the plan stays small, the lineage is cut, and a lost executor
-recomputes at most one block. The edges are stored once, partitioned by source node. After
-each block the largest relative change over the block decides whether to stop; it bounds the
-change of every step in it.
+total out-weight), sums contributions per target and adds the teleport mass. The rank of nodes
+without out-edges would be spread evenly, like the teleport mass; it only scales all ranks alike,
+so it is left out of the loop and restored by normalising at the end. The ranks are checkpointed
+(reliable storage under ``spark.checkpoint.dir``) every ``block`` steps: the plan stays small, the
+lineage is cut, and a lost executor recomputes at most one block. The edges are stored once,
+partitioned by source node. After each block the largest relative change over the block decides
+whether to stop; it bounds the change of every step in it.
 """
 
 from __future__ import annotations
@@ -18,21 +18,14 @@ from pyspark.sql import functions as F
 from faresight.session import shared_dir
 
 
-def _step(ranks: DataFrame, nodes: DataFrame, edges: DataFrame, dangling: DataFrame, n: int, d: float) -> DataFrame:
+def _step(ranks: DataFrame, nodes: DataFrame, edges: DataFrame, n: int, d: float) -> DataFrame:
     contributions = (
         edges.join(ranks, edges["src"] == ranks["node"], "inner")
         .groupBy(F.col("dst").alias("node"))
         .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
     )
-    dangling_mass = (
-        ranks.join(dangling, "node", "left_semi").agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("dm"))
-        .withColumn("_k", F.lit(1))
-    )
-    base = nodes.withColumn("_k", F.lit(1)).join(F.broadcast(dangling_mass), "_k")
-    return base.join(contributions, "node", "left").select(
-        "node",
-        (F.lit((1 - d) / n) + F.lit(d) * (F.coalesce(F.col("c"), F.lit(0.0)) + F.col("dm") / F.lit(n))).alias("rank"),
-    )
+    rank = F.lit((1 - d) / n) + F.lit(d) * F.coalesce(F.col("c"), F.lit(0.0))
+    return nodes.join(contributions, "node", "left").select("node", rank.alias("rank"))
 
 
 def pagerank(
@@ -52,7 +45,7 @@ def pagerank(
     weighted = edges.groupBy("src", "dst").agg(F.sum("weight").alias("w"))
     out = weighted.groupBy("src").agg(F.sum("w").alias("out_w"))
     norm = (
-        weighted.join(out, "src")
+        weighted.join(out.where("out_w > 0"), "src")
         .select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
         .repartition("src")
         .checkpoint()
@@ -64,13 +57,12 @@ def pagerank(
         .checkpoint()
     )
     n = nodes.count()
-    dangling = nodes.join(out.where(F.col("out_w") > 0).select(F.col("src").alias("node")), "node", "left_anti").checkpoint()
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
     done = 0
     while done < max_iterations:
         previous = ranks
         for _ in range(block):
-            ranks = _step(ranks, nodes, norm, dangling, n, damping)
+            ranks = _step(ranks, nodes, norm, n, damping)
             done += 1
         ranks = ranks.checkpoint()
         change = (

@@ -1,6 +1,6 @@
-"""Hash-first repeated-row operators equal plain grouping, including hash collisions."""
+"""Hash-first repeated-row operator equals plain grouping, including hash collisions."""
 
-from faresight.operators.dedupe import distinct_rows, duplicate_groups
+from faresight.operators.dedupe import duplicate_groups
 
 
 def test_matches_plain_grouping(spark):
@@ -15,9 +15,6 @@ def test_matches_plain_grouping(spark):
     def key(r):
         return tuple("nan" if isinstance(v, float) and v != v else v for v in r)
 
-    got = sorted(map(key, distinct_rows(df).collect()), key=str)
-    want = sorted(map(key, df.distinct().collect()), key=str)
-    assert got == want
     groups = sorted(map(key, duplicate_groups(df).collect()), key=str)
     plain = df.groupBy("a", "b", "x").count().where("count >= 2")
     assert groups == sorted(map(key, plain.collect()), key=str)
