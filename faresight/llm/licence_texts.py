@@ -1,8 +1,13 @@
 """Texts of licences and licence notices, with their SPDX identifiers.
 
-Short licences are given in full. Long ones are known by the notice that refers to them.
+Short licences stand here in full, long ones in ``licence_files``, one file per SPDX identifier.
+Notices that refer to a licence count as texts of it.
 """
 
+import re
+from collections.abc import Iterator
+from importlib.resources import files
+
 MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -29,8 +34,32 @@ ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CO
 THIS SOFTWARE.
 """
 
+#: What stands above the text of licences that do not begin with their own name.
+HEADINGS = {
+    "BSD-2-Clause": ["BSD 2-Clause License", "The 2-Clause BSD License", 'BSD 2-Clause "Simplified" License'],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The 3-Clause BSD License", 'BSD 3-Clause "New" or "Revised" License'],
+}
+
+
+def full_texts() -> Iterator[tuple[str, str]]:
+    """``(SPDX identifier, text)`` of the licences in ``licence_files``, in the forms they are copied in.
+
+    Advice on how to apply a licence, after its terms, is often left out, and so is the line that
+    ends the terms. Short lists of conditions come with numbers or bullets.
+    """
+    for file in sorted(files(__package__).joinpath("licence_files").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        forms = [text, terms + end, terms] if end else [text]
+        if name in HEADINGS:
+            forms.append(re.sub(r"(?m)^\s*\d\.", "", text))
+            forms += [f"{heading}\n{form}" for heading in HEADINGS[name] for form in forms[:2]]
+        yield from ((name, form) for form in forms)
+
+
 #: (SPDX identifier, text)
 LICENCES = [
+    *full_texts(),
     ("MIT", MIT),
     ("MIT", "MIT License\n" + MIT),
     ("MIT", "The MIT License\n" + MIT),
@@ -63,4 +92,9 @@ SPELLINGS = [
     ("favour", "favor"),
     ("copyright owner", "copyright holder"),
     ("percent", "per cent"),
+    ("https", "http"),
+    # Addresses of the Free Software Foundation over the years.
+    ("51 franklin st fifth", "51 franklin street fifth"),
+    ("59 temple place suite 330 boston ma 02111 1307", "51 franklin street fifth floor boston ma 02110 1301"),
+    ("675 mass ave cambridge ma 02139", "51 franklin street fifth floor boston ma 02110 1301"),
 ]

@@ -1,12 +1,15 @@
 """Find licences by the digest of their canonical text.
 
-Two copies of a licence differ in case, punctuation, line breaks, spelling and the name after
-"copyright". A canonical form drops all of that; its digest is joined with the digests of known
+Two copies of a licence differ in case, punctuation, line breaks, spelling and the name of the
+copyright holder. A canonical form drops all of that; its digest is joined with the digests of known
 licences, so the cost does not depend on how many licences are known or how long they are.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +17,14 @@ from faresight.llm.licence_texts import LICENCES, SPELLINGS
 from faresight.llm.storage import documents, stored
 from faresight.operators.relational import bounded_broadcast
 
-#: A line that states who holds the copyright: it has a year or a sign, unlike a line of the licence
+#: A line that states who holds the copyright: it has a year (or room for one) or a sign, unlike a line of the licence
 #: that happens to begin with the word.
-COPYRIGHT_LINE = r"(?im)^\W*(copyright\b(?=.*(\d{4}|\(c\)|©))|\(c\)|©).*$|\ball rights reserved\b"
-
+COPYRIGHT_LINE = r"(?im)^\W*(copyright\b(?=.*(\d{4}|yyyy|\(c\)|©))|\(c\)|©).*$|\ball rights reserved\b"
+#: Where licences name the holder again, in canonical text.
+HOLDER = r"(neither the name of|provided by|in no event shall) .{1,200}? (nor the names of|as is|be liable)"
 
 #: Every known text holds one of these; texts without them are not compared further.
-MARKS = ("licen", "permission")
+MARKS = ("licen", "permission", "redistribution")
 #: Punctuation outside ASCII, read as blanks.
 _MARKS_BEYOND_ASCII = "“”„‘’‚«»–—…•·©®™\u00a0"
 
@@ -28,7 +32,7 @@ _MARKS_BEYOND_ASCII = "“”„‘’‚«»–—…•·©®™\u00a0"
 def may_match(text: Column) -> Column:
     """Whether a text holds one of :data:`MARKS`, in any case."""
     lower = F.lower(text)
-    return F.contains(lower, F.lit(MARKS[0])) | F.contains(lower, F.lit(MARKS[1]))
+    return reduce(or_, (F.contains(lower, F.lit(mark)) for mark in MARKS))
 
 
 def canonical_digest(text: Column) -> Column:
@@ -38,6 +42,7 @@ def canonical_digest(text: Column) -> Column:
     plain = F.trim(F.regexp_replace(lower, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "))
     for written, compared in SPELLINGS:
         plain = F.replace(plain, F.lit(written), F.lit(compared))
+    plain = F.regexp_replace(plain, HOLDER, "$1 $2")
     return F.when(plain != "", F.sha2(plain, 256))
 
 

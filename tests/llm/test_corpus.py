@@ -2,6 +2,7 @@
 
 import os
 import random
+from importlib.resources import files
 from zlib import crc32
 
 import numpy as np
@@ -106,6 +107,25 @@ def test_licences(spark):
     assert found == {0: nothing, 1: nothing, 2: nothing, 3: ("MIT", ["MIT"]), 4: (None, ["CC-BY-NC-4.0", "MIT"]), 5: nothing}
 
 
+def test_whole_long_licences(spark):
+    # Holders are made up for the test.
+    text = {f.name.removesuffix(".txt"): f.read_text() for f in files("faresight.llm").joinpath("licence_files").iterdir()}
+    apache, bsd = text["Apache-2.0"], text["BSD-3-Clause"]
+    own = bsd.replace("the University", "Example Ltd").replace("THE REGENTS AND", "THE COPYRIGHT HOLDERS AND").replace("THE REGENTS OR", "THE COPYRIGHT OWNER OR")
+    changed = [
+        ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2021 Example Ltd")),
+        ("Apache-2.0", apache[: apache.index("APPENDIX")]),
+        ("BSD-3-Clause", "BSD 3-Clause License\n\n" + own.replace("The Regents of the University of California.", "2020, Example Ltd")),
+        ("GPL-2.0-only", text["GPL-2.0-only"].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301", "59 Temple Place, Suite 330, Boston, MA  02111-1307")),
+        (None, apache.replace("perpetual", "brief")),
+    ]
+    cases = [*text.items(), *changed]
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(cases)], "doc_id long, text string")
+    found = {r.doc_id: r.licence for r in find_licences(docs, known_digests(spark)).collect()}
+    assert found == {i: name for i, (name, _) in enumerate(cases)}
+    assert {"Apache-2.0", "BSD-2-Clause", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "CC0-1.0"} <= set(text)
+
+
 @pytest.mark.parametrize("group_rows", [1024, 16])
 def test_near_vectors(spark, group_rows):
     r = np.random.default_rng(2)
