@@ -15,6 +15,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,6 +57,11 @@ class ProductCode:
         scores = (first[:, :, None] + second[:, None, :]).ravel()
         return cls(rotations, books, float(np.quantile(scores, 1 - share)))
 
+    @property
+    def count(self) -> int:
+        """How many filters there are."""
+        return len(self.rotations) * self.books.shape[2] ** 2
+
     def filters(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """``(vector number, filter)`` for all filters that each unit vector exceeds.
 
@@ -128,7 +134,7 @@ def near_vectors(vectors: DataFrame, cosine: float = LEAST_COSINE, group_rows: i
     ``vectors(vec_id, embedding, label)`` gives one row per ``vec_id``: ``n_links`` (other vectors
     linked directly), ``component_id`` (the smallest ``vec_id`` that links reach) and ``kept``. A
     row whose label is NULL, or whose vector is NULL, empty, zero or holds NULL or non-finite
-    components, is linked with nothing; so are vectors of another length than the table's longest.
+    components, is linked with nothing. Only vectors of equal length are compared.
     ``vec_id`` should be unique: of several rows with one id, any one is compared.
     """
     numbers = F.transform("embedding", lambda x: x.cast("double"))
@@ -138,19 +144,30 @@ def near_vectors(vectors: DataFrame, cosine: float = LEAST_COSINE, group_rows: i
         & sound & F.exists(numbers, lambda x: x != 0)
     )
     usable = usable.select(F.col("vec_id").cast("long"), "label", numbers.alias("embedding")).dropDuplicates(["vec_id"])
-    size, rows = usable.agg(F.max(F.size("embedding")), F.count("*")).first()
+    sizes = usable.groupBy(F.size("embedding")).count().collect()
     names = vectors.select(F.col("vec_id").cast("long").alias("vec_id"))
-    if not rows:
+    if not sizes:
         return names.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    code = ProductCode.fit(size, rows)
+    # Each length has its own filters, numbered from ``offset``. So few vectors that one task compares
+    # them all share a single filter.
+    codes, offset = {}, 0
+    for size, rows in sorted(sizes):
+        code = ProductCode.fit(size, rows) if rows > group_rows else None
+        codes[size] = offset, code
+        offset += code.count if code else 1
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for start in range(0, len(whole), 1024):
-                batch = whole.slice(start, 1024)
-                unit = _unit(np.array(batch.column("embedding").to_pylist(), float))
-                row, filters = code.filters(unit)
-                own = [np.sort(f) for f in np.split(filters[np.argsort(row, kind="stable")], np.cumsum(np.bincount(row, minlength=len(batch)))[:-1])]
+            lengths = pc.list_value_length(whole.column("embedding")).to_numpy(zero_copy_only=False)
+            for size, start in ((n, k) for n in np.unique(lengths) for k in range(0, np.count_nonzero(lengths == n), 1024)):
+                batch = whole.take(pa.array(np.flatnonzero(lengths == size)[start : start + 1024]))
+                offset, code = codes[size]
+                if code:
+                    row, filters = code.filters(_unit(np.array(batch.column("embedding").to_pylist(), float)))
+                    filters = filters[np.argsort(row, kind="stable")] + offset
+                    own = [np.sort(f) for f in np.split(filters, np.cumsum(np.bincount(row, minlength=len(batch)))[:-1])]
+                else:
+                    own = [[offset]] * len(batch)
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(c) for c in ("vec_id", "label", "embedding")), pa.array(own, pa.list_(pa.int64()))],
                     ["vec_id", "label", "embedding", "filters"],
@@ -161,9 +178,7 @@ def near_vectors(vectors: DataFrame, cosine: float = LEAST_COSINE, group_rows: i
 
     kind = usable.schema["label"].dataType.simpleString()
     coded = stored(
-        usable.where(F.size("embedding") == size).mapInArrow(
-            decoded, f"vec_id long, label {kind}, embedding array<double>, filters array<long>"
-        ),
+        usable.mapInArrow(decoded, f"vec_id long, label {kind}, embedding array<double>, filters array<long>"),
         "cap_filters",
     )
     member = coded.select("vec_id", "label", F.explode("filters").alias("filter"))

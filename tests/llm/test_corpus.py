@@ -145,6 +145,15 @@ def test_near_vectors(spark, group_rows):
     assert near_vectors(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("group_rows", [1024, 8])
+def test_vectors_of_every_length_are_compared(spark, group_rows):
+    r = np.random.default_rng(5)
+    vectors = [r.normal(size=n) for n in (6, 6, 7, 9) for _ in range(10)]
+    rows = [(2 * k + i, [float(x) for x in v], 1) for k, v in enumerate(vectors) for i in (0, 1)]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), group_rows=group_rows)
+    assert {x.vec_id: x.component_id for x in found.collect()} == {i: i - i % 2 for i, *_ in rows}
+
+
 def test_components(spark):
     r = random.Random(6)
     links = [(k, k + 1) for k in range(100, 180)] + [(r.randrange(60), r.randrange(60)) for _ in range(40)]
