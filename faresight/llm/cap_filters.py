@@ -33,6 +33,22 @@ GROUP_ROWS = 1024
 SEED = 29
 
 
+def exceeded_by(first: np.ndarray, second: np.ndarray, share: float) -> float:
+    """The score that a ``share`` of all sums of two half scores of one row exceed.
+
+    Found by bisection, counting sums in the sorted half scores; the sums, which grow with the
+    square of the codebooks, are never listed.
+    """
+    first, second = np.sort(first, axis=1), np.sort(second, axis=1)
+    wanted = share * first.size * second.shape[1]
+    low, high = first.min() + second.min(), first.max() + second.max()
+    for _ in range(40):
+        middle = (low + high) / 2
+        upto = sum(int(np.searchsorted(b, middle - a, side="right").sum()) for a, b in zip(first, second, strict=True))
+        low, high = (middle, high) if first.size * second.shape[1] - upto > wanted else (low, middle)
+    return float(high)
+
+
 @dataclass(frozen=True)
 class ProductCode:
     """Rotations of the space, codebooks for its two halves, and the score a filter asks for."""
@@ -54,8 +70,7 @@ class ProductCode:
         probe = random.normal(size=(400, 2 * half))
         probe /= np.linalg.norm(probe, axis=1, keepdims=True)
         first, second = (probe[:, k * half : (k + 1) * half] @ books[0, k].T for k in (0, 1))
-        scores = (first[:, :, None] + second[:, None, :]).ravel()
-        return cls(rotations, books, float(np.quantile(scores, 1 - share)))
+        return cls(rotations, books, exceeded_by(first, second, share))
 
     @property
     def count(self) -> int:

@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 from importlib.resources import files
 from zlib import crc32
 
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from faresight.llm.cap_filters import near_vectors
+from faresight.llm.cap_filters import ProductCode, exceeded_by, near_vectors
 from faresight.llm.components import connected_components
 from faresight.llm.folds import held_out, training_sample
 from faresight.llm.language_crf import document_languages, fit_languages, with_language
@@ -154,6 +155,18 @@ def test_vectors_of_every_length_are_compared(spark, group_rows):
     assert {x.vec_id: x.component_id for x in found.collect()} == {i: i - i % 2 for i, *_ in rows}
 
 
+def test_filters_for_many_vectors_need_little_memory():
+    r = np.random.default_rng(7)
+    first, second = r.normal(size=(2, 50, 30))
+    sums = first[:, :, None] + second[:, None, :]
+    assert exceeded_by(first, second, 0.02) == pytest.approx(np.quantile(sums, 0.98), abs=0.01)
+    tracemalloc.start()
+    ProductCode.fit(64, 600_000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50e6
+
+
 def test_components(spark):
     r = random.Random(6)
     links = [(k, k + 1) for k in range(100, 180)] + [(r.randrange(60), r.randrange(60)) for _ in range(40)]
