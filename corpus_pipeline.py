@@ -22,6 +22,10 @@ from faresight.llm.toxicity import THRESHOLD, toxicity_model, with_toxicity
 from faresight.sources.tables import read_table
 
 
+#: Documents that share this much of their shingles, in per cent, are near duplicates.
+NEAR_PERCENT = 80
+
+
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` but for the given ``doc_id`` values; a row without an id stays."""
     return docs.join(stored(ids.select("doc_id").distinct(), "pipeline"), "doc_id", "left_anti").select(docs.columns)
@@ -35,7 +39,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of every near-duplicate group."""
-    return _without(docs, near_duplicates(docs).where("NOT kept"))
+    return _without(docs, near_duplicates(docs, percent=NEAR_PERCENT).where("NOT kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from math import comb
+from math import ceil, comb, log
 
 import numpy as np
 import pyarrow as pa
@@ -22,18 +22,25 @@ from faresight.llm.storage import documents, stored
 from faresight.llm.text_arrays import mix, pieces, powers, shingle_hashes, text_bytes, word_hashes
 
 SHINGLE_WORDS = 5
-#: 24 bands of 5 minima: a pair at similarity 0.85 shares no band with probability below 1e-6.
-BANDS, BAND_ROWS = 24, 5
+#: Hash minima in a band.
+BAND_ROWS = 5
 #: Hash minima compared before each look at the posterior.
 BATCH = 20
 MISS_PROBABILITY = 1e-6
-_HASHES = BANDS * BAND_ROWS
-_SEEDS = mix(powers(0xD1342543DE82EF95, _HASHES + 1)[1:])
-_XOR = (_SEEDS >> np.uint64(32)).astype(np.uint32)
-_FACTOR = _SEEDS.astype(np.uint32) | np.uint32(1)
 
 
-def _signatures(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def band_count(threshold: float, miss: float) -> int:
+    """Bands needed for a pair at the threshold to share none with probability ``miss`` at most."""
+    apart = 1 - threshold**BAND_ROWS
+    return max(1, ceil(log(miss) / log(apart))) if apart else 1
+
+
+_HASHES = BAND_ROWS * band_count(0.85, MISS_PROBABILITY)
+
+
+def _signatures(batches: Iterator[pa.RecordBatch], size: int, hashes: int) -> Iterator[pa.RecordBatch]:
+    seeds = mix(powers(0xD1342543DE82EF95, hashes + 1)[1:])
+    xor, factor = (seeds >> np.uint64(32)).astype(np.uint32), seeds.astype(np.uint32) | np.uint32(1)
     for batch in batches:
         data, bounds = text_bytes(batch.column("text"))
         for i, j in pieces(bounds):
@@ -47,11 +54,11 @@ def _signatures(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Rec
                 sums[k] = own.sum(dtype=np.uint64).view(np.int64)
                 folds[k] = np.bitwise_xor.reduce(mix(own)).view(np.int64) if len(own) else 0
             full = np.flatnonzero(counts)
-            minima = np.zeros((len(full), _HASHES), np.uint32)
+            minima = np.zeros((len(full), hashes), np.uint32)
             if len(full):
                 low, at = (shingles >> np.uint64(20)).astype(np.uint32), first[full]
-                for h in range(_HASHES):
-                    minima[:, h] = np.minimum.reduceat((low ^ _XOR[h]) * _FACTOR[h], at)
+                for h in range(hashes):
+                    minima[:, h] = np.minimum.reduceat((low ^ xor[h]) * factor[h], at)
             signature: list[bytes | None] = [None] * (j - i)
             for row, k in enumerate(full):
                 signature[k] = minima[row].tobytes()
@@ -67,10 +74,10 @@ def _signatures(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Rec
             )
 
 
-def shingle_signatures(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
+def shingle_signatures(docs: DataFrame, size: int = SHINGLE_WORDS, hashes: int = _HASHES) -> DataFrame:
     """Per document: distinct shingles, a 128-bit fingerprint of the set, and its hash minima."""
     return docs.select("doc_id", "text").mapInArrow(
-        partial(_signatures, size=size),
+        partial(_signatures, size=size, hashes=hashes),
         "doc_id long, n_shingles long, set_sum long, set_fold long, signature binary",
     )
 
@@ -92,10 +99,10 @@ def least_matches(threshold: float, miss: float, hashes: int = _HASHES, batch: i
     return needed
 
 
-def _plausible(batches: Iterator[pa.RecordBatch], needed: dict[int, int]) -> Iterator[pa.RecordBatch]:
+def _plausible(batches: Iterator[pa.RecordBatch], needed: dict[int, int], hashes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         left, right = (
-            np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, _HASHES) for c in ("sa", "sb")
+            np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, hashes) for c in ("sa", "sb")
         )
         alive, equal, done = np.arange(len(left)), np.zeros(len(left), np.int64), 0
         for n, least in needed.items():
@@ -144,7 +151,9 @@ def near_duplicates(
     with those they are not yet connected to. Links inside a component change nothing, so none
     that matters is left out.
     """
-    sets = stored(shingle_signatures(docs, size), "minhash")
+    n_bands = band_count(percent / 100, miss)
+    hashes = n_bands * BAND_ROWS
+    sets = stored(shingle_signatures(docs, size, hashes), "minhash")
     full = sets.where("n_shingles > 0")
     same = ["n_shingles", "set_sum", "set_fold"]
     distinct = full.groupBy(*same).agg(F.min("doc_id").alias("first_id"))
@@ -154,7 +163,7 @@ def near_duplicates(
     )
     width = 4 * BAND_ROWS
     bands = F.transform(
-        F.sequence(F.lit(0), F.lit(BANDS - 1)),
+        F.sequence(F.lit(0), F.lit(n_bands - 1)),
         lambda i: F.xxhash64(i, F.substring(F.col("signature"), i * width + 1, F.lit(width))),
     )
     banded = heads.select("id", F.explode(bands).alias("band"))
@@ -166,13 +175,13 @@ def near_duplicates(
         .dropDuplicates(["id"]),
         "minhash",
     )
-    needed = least_matches(percent / 100, miss, _HASHES, BATCH)
+    needed = least_matches(percent / 100, miss, hashes, BATCH)
 
     def plausible(pairs: DataFrame) -> DataFrame:
         left = heads.select(F.col("id").alias("a"), F.col("signature").alias("sa"))
         right = heads.select(F.col("id").alias("b"), F.col("signature").alias("sb"))
         return pairs.join(left, "a").join(right, "b").select("a", "b", "sa", "sb").mapInArrow(
-            partial(_plausible, needed=needed), "a long, b long, equal long"
+            partial(_plausible, needed=needed, hashes=hashes), "a long, b long, equal long"
         )
 
     def confirmed(pairs: DataFrame) -> DataFrame:

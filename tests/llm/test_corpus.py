@@ -215,6 +215,14 @@ def test_languages_of_words_and_texts(spark, sf001):
     assert [x.language.lang for x in with_language(docs, field).orderBy("doc_id").collect()] == ["und", "und", "und", "en"]
 
 
+def test_pipeline_drops_copies_that_share_four_fifths(spark, odd):
+    # 56 shingles each, of which 51 are shared: 51 / 61 of the union.
+    words = [f"w{k}" for k in range(60)]
+    texts = [" ".join(words), " ".join([*words[:30], "other", *words[31:]]), "something else entirely"]
+    docs = spark.createDataFrame([(i, t, None, "s", 0) for i, t in enumerate(texts)], DOCS)
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, odd).collect()} == {0, 2}
+
+
 def test_pipeline(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES:
