@@ -1,7 +1,7 @@
 """Secrets in text: fixed patterns, and strings that pass a battery of randomness tests.
 
 Keys and tokens are drawn at random from an encoding's alphabet, while identifiers, numbers and
-words are not. Every long unbroken string holding a digit is tested for a uniform alphabet
+words are not. Every long unbroken string is tested for a uniform alphabet
 (chi-squared), for the number of runs above and below the middle of the alphabet, and for
 correlation between neighbours. Strings that fail are ordinary. How small a p-value must be to fail
 is set per length by the Benjamini-Hochberg rule over all strings of the corpus, so that of the
@@ -37,8 +37,11 @@ ENCODINGS = [
     (r"^[0-9]+$", "0123456789"),
     (r"^[0-9a-f]+$", "0123456789abcdef"),
     (r"^[0-9A-F]+$", "0123456789ABCDEF"),
+    (r"^[a-z]+$", "abcdefghijklmnopqrstuvwxyz"),
+    (r"^[A-Z]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
     (r"^[A-Z2-7]+=*$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
     (r"^[0-9a-z]+$", "0123456789abcdefghijklmnopqrstuvwxyz"),
+    (r"^[A-Za-z]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"),
     (r"", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
 ]
 FALSE_SHARE = 0.05
@@ -166,7 +169,7 @@ def secret_spans(docs: DataFrame, share: float = FALSE_SHARE) -> DataFrame:
     """``doc_id`` and ``spans`` of secrets in every row of ``docs(doc_id, text)``.
 
     ``spans`` is ``array<struct<start, rank, stop, kind>>`` in order of start and kind: the matches
-    of :data:`PATTERNS`, and strings of :data:`LEAST_RANDOM` or more characters with a digit that
+    of :data:`PATTERNS`, and strings of :data:`LEAST_RANDOM` or more characters that
     pass as random and overlap no such match (kind ``random``). Positions are code points. NULL and
     empty texts have no spans; every row is judged by itself, so repeated rows give repeated rows.
     """
@@ -175,7 +178,7 @@ def secret_spans(docs: DataFrame, share: float = FALSE_SHARE) -> DataFrame:
         _labelled(pattern_spans(text, pattern, group, least), rank, kind)
         for rank, (kind, pattern, group, least) in enumerate(PATTERNS)
     ]
-    strings = F.filter(pattern_spans(text, CANDIDATE % LEAST_RANDOM), lambda m: m["value"].rlike("[0-9]"))
+    strings = pattern_spans(text, CANDIDATE % LEAST_RANDOM)
     found = stored(
         docs.select(
             F.monotonically_increasing_id().alias("row"),
