@@ -97,3 +97,61 @@ def secrets(text):
 
 def sha256(text):
     return hashlib.sha256(text.encode()).hexdigest()
+
+
+def runs(words, least=12):
+    found = {}
+    for q in range(1, len(words) // 2 + 1):
+        k = 0
+        while k + q < len(words):
+            start = k
+            while k + q < len(words) and words[k] == words[k + q]:
+                k += 1
+            if k > start and k - start + q >= max(least, 2 * q):
+                found.setdefault((start, k - start + q), q)
+            k += 1
+    return sorted(((start, length, q) for (start, length), q in found.items()), key=lambda r: (r[0], r[2]))
+
+
+def collocations(rows, support, top):
+    """``rows`` are ``(lang, text)``."""
+    found, total = defaultdict(int), defaultdict(int)
+    for lang, text in rows:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", lower(text)):
+            w = re.findall(r"[^\x20\x09]+", piece)
+            total[lang or "und"] += len(w)
+            for size in range(1, 6):
+                for k in range(len(w) - size + 1):
+                    found[lang or "und", tuple(w[k : k + size])] += 1
+    frequent = {(lang, p): a for (lang, p), a in found.items() if len(p) > 1 and a >= support}
+    inside = {
+        (lang, p[k : k + size])
+        for (lang, p), a in frequent.items()
+        for size in range(2, len(p))
+        for k in range(len(p) - size + 1)
+        if a >= found[lang, p[k : k + size]]
+    }
+    out = []
+    for (lang, p), a in frequent.items():
+        if (lang, p) not in inside:
+            n = total[lang]
+            cuts = [(found[lang, p[:k]], found[lang, p[k:]]) for k in range(1, len(p))]
+            score, _, left, right = min((1000 * a * n // (x * y), k, x, y) for k, (x, y) in enumerate(cuts))
+            out.append((lang, -score, -a, " ".join(p).encode(), left, right, n))
+    result = []
+    for lang in total:
+        for rank, (_, score, a, p, left, right, n) in enumerate(sorted(x for x in out if x[0] == lang)[:top], 1):
+            result.append((lang, rank, p.decode(), -a, left, right, n, -score))
+    return sorted(result)
+
+
+def site_verdict(url, rules):
+    """Host, path and the longest fitting ``(host, path, verdict)`` of ``rules``."""
+    host = path = ""
+    if "://" in (url or ""):
+        rest = url.split("://", 1)[1]
+        host = re.split("[/?#]", rest)[0]
+        path = re.split("[?#]", rest[len(host) :])[0]
+    host = lower(host)
+    fits = [r for r in rules if (host == r[0] or host.endswith("." + r[0])) and path.startswith(r[1])]
+    return host, path, max(fits, key=lambda r: len(r[0] + r[1]), default=None)
