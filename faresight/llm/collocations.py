@@ -1,9 +1,10 @@
 """Collocations: phrases whose words stand together far more often than chance would have it.
 
 Frequent phrases are found by partitioning. A phrase that occurs ``support`` times in all must occur
-``support / SHARDS`` times in one of the shards, so each shard is mined at that lowered support, and only
-phrases frequent in some shard are counted exactly in the whole corpus. Longer phrases are mined after
-pairs of words: a phrase can only be frequent if all its pairs are.
+``support / SHARDS`` times in one of the shards, so each shard is mined at that lowered support. Only
+phrases frequent in some shard, and often enough there to reach ``support`` with what the other
+shards may hold unseen, are counted exactly in the whole corpus. Longer phrases are mined after pairs
+of words: a phrase can only be frequent if all its pairs are.
 
 A shard is a share of the scan's tasks, not one task, so that its support stays as it is when the
 corpus grows. What the shards found travels to the tasks as a bit table of fixed size. It may let a
@@ -29,7 +30,7 @@ SUPPORT = 100
 LONGEST = 5
 TOP = 2000
 #: A power of two, as phrase keys carry the shard in their lowest bits.
-SHARDS = 8
+SHARDS = 4
 TABLE_BITS = 26
 #: Different phrases that a task counts before it hands them on.
 COUNTED = 4 << 20
@@ -178,7 +179,10 @@ def frequent_phrases(docs: DataFrame, support: int = SUPPORT) -> tuple[DataFrame
 
     def locally_frequent(pairs=None) -> DataFrame:
         mined = texts.mapInArrow(partial(_mined, pairs=pairs), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-        return stored(mined.where(F.col("n") * SHARDS >= support).select("key"), "collocations")
+        unseen = (support - 1) // SHARDS  # the most that a shard can hold of a phrase not frequent there
+        above = mined.where(F.col("n") > unseen).select(F.expr(f"key & ~{SHARDS - 1}L").alias("key"), (F.col("n") - unseen).alias("n"))
+        above = above.groupBy("key").agg(F.sum("n").alias("n"))
+        return stored(above.where(F.col("n") >= support - unseen * SHARDS).select("key"), "collocations")
 
     short = locally_frequent()
     pairs = context.broadcast(_bit_table(short))
