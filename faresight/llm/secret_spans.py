@@ -94,7 +94,8 @@ def randomness_tests(strings: DataFrame) -> DataFrame:
     """Add ``n`` and ``log_p`` to ``strings(value)``: how likely such a string is if it is random.
 
     The encoding is the narrowest that holds all characters. ``log_p`` is the logarithm of the
-    smallest p-value of the three tests, times three.
+    smallest p-value of the three tests, times three. Strings with fewer than two characters of an
+    encoding, such as a line of equals signs, are ordinary and left out.
     """
     alphabet = F.lit(ENCODINGS[-1][1])
     for pattern, letters in reversed(ENCODINGS[:-1]):
@@ -102,7 +103,7 @@ def randomness_tests(strings: DataFrame) -> DataFrame:
     text = F.rtrim(F.translate("value", "-_", "+/"), F.lit("="))
     coded = strings.withColumn("text", text).withColumn("letters", alphabet).withColumn("text", F.rtrim("text", F.lit("=")))
     codes = F.transform(F.split("text", ""), lambda c: F.position(c, F.col("letters")).cast("double"))
-    coded = coded.withColumn("codes", F.filter(codes, lambda c: c > 0))
+    coded = coded.withColumn("codes", F.filter(codes, lambda c: c > 0)).where(F.size("codes") > 1)
     n, size = F.size("codes").cast("double"), F.length("letters").cast("double")
     zero = F.lit(0.0)
 
