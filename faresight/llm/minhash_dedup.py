@@ -27,6 +27,8 @@ BAND_ROWS = 5
 #: Hash minima compared before each look at the posterior.
 BATCH = 20
 MISS_PROBABILITY = 1e-6
+#: Shingles are counted in a table of this many bits to tell rare ones from common ones.
+CELL_BITS = 18
 
 
 def band_count(threshold: float, miss: float) -> int:
@@ -115,17 +117,9 @@ def _plausible(batches: Iterator[pa.RecordBatch], needed: dict[int, int], hashes
 
 
 def _confirmed(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
-    def sets(column: pa.Array) -> Iterator[np.ndarray]:
-        data, bounds = text_bytes(column)
-        for i, j in pieces(bounds):
-            part = data[bounds[i] : bounds[j]]
-            shingles, first = shingle_hashes(*word_hashes(part, bounds[i : j + 1] - bounds[i]), size)
-            for k in range(j - i):
-                yield np.unique(shingles[first[k] : first[k + 1]])
-
     for batch in batches:
         linked = []
-        for x, y in zip(sets(batch.column("ta")), sets(batch.column("tb")), strict=True):
+        for x, y in zip(_shingle_sets(batch.column("ta"), size), _shingle_sets(batch.column("tb"), size), strict=True):
             both = np.concatenate([x, y])
             both.sort()
             shared = int(np.count_nonzero(both[1:] == both[:-1]))
@@ -134,6 +128,66 @@ def _confirmed(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> It
         yield pa.RecordBatch.from_arrays([batch.column("a").take(kept), batch.column("b").take(kept)], ["a", "b"])
 
 
+def _shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
+    """The sorted distinct shingles of each text."""
+    data, bounds = text_bytes(column)
+    for i, j in pieces(bounds):
+        part = data[bounds[i] : bounds[j]]
+        shingles, first = shingle_hashes(*word_hashes(part, bounds[i : j + 1] - bounds[i]), size)
+        for k in range(j - i):
+            yield np.unique(shingles[first[k] : first[k + 1]])
+
+
+def _cells(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+
+
+def _cell_counts(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(1 << CELL_BITS, np.int64)
+    for batch in batches:
+        for own in _shingle_sets(batch.column("text"), size):
+            np.add.at(counts, _cells(own), 1)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["cell", "n"])
+
+
+def _rarest(batches: Iterator[pa.RecordBatch], size: int, percent: int, counts) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lengths, rare = [], []
+        for own in _shingle_sets(batch.column("text"), size):
+            order = np.lexsort((own, counts.value[_cells(own)]))
+            rare.append(own[order[: len(own) + percent * len(own) // -100 + 1]].view(np.int64))
+            lengths.append(len(own))
+        ends = np.cumsum([0, *map(len, rare)]).astype(np.int32)
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch.column("id"),
+                batch.column("root"),
+                pa.array(lengths, pa.int64()),
+                pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *rare]))),
+            ],
+            ["id", "root", "size", "rare"],
+        )
+
+
+def rare_shingles(texts: DataFrame, percent: int, size: int = SHINGLE_WORDS) -> DataFrame:
+    """``(id, root, size, key)``: the rarest shingles of every row of ``texts(id, root, text)``.
+
+    Two sets that share ``percent`` % of their union share one of the shingles listed here, whichever order
+    all shingles are ranked in, as long as it is the same for all. Ranking them by how many texts hold them,
+    counted in a table of fixed size, keeps passages that many texts share out of the lists.
+    """
+    counted = texts.select("text").mapInArrow(partial(_cell_counts, size=size), "cell long, n long")
+    found = counted.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()  # at most 2 ** CELL_BITS rows
+    counts = np.zeros(1 << CELL_BITS, np.int64)
+    counts[found.column("cell").to_numpy()] = found.column("n").to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(counts)
+    listed = texts.select("id", "root", "text").mapInArrow(
+        partial(_rarest, size=size, percent=percent, counts=shared), "id long, root long, size long, rare array<long>"
+    )
+    return listed.select("id", "root", "size", F.explode("rare").alias("key"))
+
+
 def near_duplicates(
     docs: DataFrame, percent: int = 85, size: int = SHINGLE_WORDS, miss: float = MISS_PROBABILITY
 ) -> DataFrame:
@@ -147,8 +201,8 @@ def near_duplicates(
 
     Documents with equal sets are merged first. The others are compared in rounds that never list
     all pairs of a group: first each document with one document of each band group, then, only
-    where a group still spans several components, the documents outside its largest component
-    with those they are not yet connected to. Links inside a component change nothing, so none
+    where a group still spans several components, documents of different components that share one of
+    their rarest shingles, as all similar ones do. Links inside a component change nothing, so none
     that matters is left out.
     """
     n_bands = band_count(percent / 100, miss)
@@ -207,12 +261,18 @@ def near_duplicates(
             "band", "id", F.coalesce("component", "id").alias("root")
         )
         if complete:
-            per_root = placed.groupBy("band", "root").agg(F.count("*").alias("n"))
-            split = per_root.groupBy("band").agg(F.count("*").alias("roots"), F.max_by("root", F.struct("n", "root")).alias("main"))
-            split = stored(placed.join(split.where("roots > 1").drop("roots"), "band"), "minhash")
-            outside = split.where("root <> main").select("band", F.col("id").alias("a"), F.col("root").alias("ra"))
-            inside = split.select("band", F.col("id").alias("b"), F.col("root").alias("rb"), (F.col("root") != F.col("main")).alias("out"))
-            pairs = outside.join(inside, "band").where("ra <> rb AND (NOT out OR a < b)")
+            roots_of = placed.groupBy("band").agg((F.min("root") < F.max("root")).alias("split"))
+            open_ids = placed.join(roots_of.where("split"), "band").select("id", "root").distinct()
+            keys = stored(rare_shingles(texts.join(open_ids, "id"), percent, size), "minhash")
+            per_root = keys.groupBy("key", "root").agg(F.count("*").alias("n"))
+            split = per_root.groupBy("key").agg(F.count("*").alias("roots"), F.max_by("root", F.struct("n", "root")).alias("main"))
+            split = stored(keys.join(split.where("roots > 1").drop("roots"), "key"), "minhash")
+            outside = split.where("root <> main").select("key", F.col("id").alias("a"), F.col("root").alias("ra"), F.col("size").alias("na"))
+            inside = split.select(
+                "key", F.col("id").alias("b"), F.col("root").alias("rb"), F.col("size").alias("nb"), (F.col("root") != F.col("main")).alias("out")
+            )
+            alike = 100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")
+            pairs = outside.join(inside, "key").where("ra <> rb AND (NOT out OR a < b)").where(alike)
             pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
             pairs = plausible(pairs.join(tried, ["a", "b"], "left_anti")).select("a", "b")
         else:
