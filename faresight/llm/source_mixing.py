@@ -137,7 +137,8 @@ def mix_sources(
     )
     ends = F.broadcast(stored(ends, "mixing"))
 
-    named = docs.select("*", _ticket(seed).alias("_ticket"))
+    # The rows travel as one column, so that their own columns cannot clash with those of the plan.
+    named = docs.select(F.struct(*docs.columns).alias("_row"), "source", _ticket(seed).alias("_ticket"))
     named = named.join(plan, named["source"].eqNullSafe(plan["source"]), "left").drop(plan["source"])
     named = named.join(ends, named["source"].eqNullSafe(ends["source"]), "left").drop(ends["source"])
     block = _block_order(F.col("_ticket"), F.col("blocks"), F.col("passes"), seed)
@@ -145,8 +146,11 @@ def mix_sources(
     readings = F.col("passes") + F.when(F.col("last_block").isNull(), (F.col("rest") > 0).cast("int")).otherwise(more.cast("int"))
     read = named.withColumn("_readings", readings).where("_readings > 0")
     read = read.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("_readings") - 1)))
-    order = _block_order(F.col("_ticket"), F.col("blocks"), F.col("epoch"), seed)
-    return read.withColumn("mix_order", order).select(*docs.columns, "epoch", "mix_order")
+    # Blocks of all sources in random order, and the documents of a block in random order.
+    block = F.xxhash64("source", _block_order(F.col("_ticket"), F.col("blocks"), F.col("epoch"), seed))
+    inside = F.shiftrightunsigned(F.xxhash64("_ticket", "epoch"), 32)
+    order = F.shiftleft(F.shiftright(block, 32), 32).bitwiseOR(inside)
+    return read.select("_row.*", "epoch", order.alias("mix_order"))
 
 
 def _ticket(seed: int) -> Column:

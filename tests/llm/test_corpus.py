@@ -97,6 +97,19 @@ def test_mixing_meets_budgets(spark):
     assert abs(small - 5000) <= 4 * 61
 
 
+def test_mixing_order_shuffles_sources_and_passes(spark):
+    rows = [(i, "w " * 20, None, "ab"[i % 2], 0) for i in range(600)]
+    docs = spark.createDataFrame(rows, DOCS).withColumns({c: F.lit("own") for c in ("rest", "blocks", "last_ticket", "_ticket", "ticket")})
+    mixed = mix_sources(docs, budget=600 * 22 * 2, block_tokens=300)
+    assert mixed.columns == [*docs.columns, "epoch", "mix_order"]
+    passes = [mixed.where(F.col("epoch") == e).orderBy("mix_order").collect() for e in (0, 1)]
+    assert len({r.mix_order for r in passes[0]}) == 600
+    first, second = ([r.doc_id for r in p] for p in passes)
+    assert sorted(first) == sorted(second) and first != second and first != sorted(first)
+    changes = sum(x.source != y.source for x, y in zip(passes[0], passes[0][1:]))
+    assert changes > 15  # about 90 blocks, not one source after the other
+
+
 def test_licences(spark):
     texts = [
         None, "", "Copyright (c) 2020 Somebody", "The MIT Licence (MIT)\n\nCopyright 2001 A. Person\n" + MIT.upper().replace("\n", "  "),
