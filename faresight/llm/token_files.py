@@ -22,7 +22,7 @@ from faresight.llm.token_coder import BLOCK_TOKENS, Table, decode_block, encode_
 from faresight.session import run_dir
 
 END_ID = 1
-SEGMENT_TOKENS = 4 << 20
+SEGMENT_TOKENS = 2 << 20
 #: Text per write task.
 TASK_BYTES = 32 << 20
 #: Different text pieces whose ids a worker remembers.
@@ -153,7 +153,7 @@ def write_token_files(
         for batch in batches:
             text = batch.column("text")
             _, bounds = text_bytes(text)
-            for i, j in pieces(bounds, 4 << 20):
+            for i, j in pieces(bounds):
                 own, size = encoder.encode(text.slice(i, j - i))
                 ids.append(batch.column("doc_id").slice(i, j - i))
                 tokens.append(np.insert(own, np.cumsum(size), end_id))
