@@ -171,7 +171,7 @@ def _rarest(batches: Iterator[pa.RecordBatch], size: int, percent: int, counts)
 
 
 def rare_shingles(texts: DataFrame, percent: int, size: int = SHINGLE_WORDS) -> DataFrame:
-    """``(id, root, size, key)``: the rarest shingles of every row of ``texts(id, root, text)``.
+    """``(id, root, size, place, key)``: the rarest shingles of every row of ``texts(id, root, text)``, from 0 on.
 
     Two sets that share ``percent`` % of their union share one of the shingles listed here, whichever order
     all shingles are ranked in, as long as it is the same for all. Ranking them by how many texts hold them,
@@ -185,7 +185,7 @@ def rare_shingles(texts: DataFrame, percent: int, size: int = SHINGLE_WORDS) ->
     listed = texts.select("id", "root", "text").mapInArrow(
         partial(_rarest, size=size, percent=percent, counts=shared), "id long, root long, size long, rare array<long>"
     )
-    return listed.select("id", "root", "size", F.explode("rare").alias("key"))
+    return listed.select("id", "root", "size", F.posexplode("rare").alias("place", "key"))
 
 
 def near_duplicates(
@@ -267,11 +267,13 @@ def near_duplicates(
             per_root = keys.groupBy("key", "root").agg(F.count("*").alias("n"))
             split = per_root.groupBy("key").agg(F.count("*").alias("roots"), F.max_by("root", F.struct("n", "root")).alias("main"))
             split = stored(keys.join(split.where("roots > 1").drop("roots"), "key"), "minhash")
-            outside = split.where("root <> main").select("key", F.col("id").alias("a"), F.col("root").alias("ra"), F.col("size").alias("na"))
+            outside = split.where("root <> main").select("key", F.col("id").alias("a"), F.col("root").alias("ra"), F.col("size").alias("na"), F.col("place").alias("ka"))
             inside = split.select(
-                "key", F.col("id").alias("b"), F.col("root").alias("rb"), F.col("size").alias("nb"), (F.col("root") != F.col("main")).alias("out")
+                "key", F.col("id").alias("b"), F.col("root").alias("rb"), F.col("size").alias("nb"), F.col("place").alias("kb"),
+                (F.col("root") != F.col("main")).alias("out"),
             )
-            alike = 100 * F.least("na", "nb") >= percent * F.greatest("na", "nb")
+            # From the first shingle they share on, enough must be left in both for the overlap they need.
+            alike = (100 + percent) * F.least(F.expr("na - ka"), F.expr("nb - kb")) >= percent * (F.col("na") + F.col("nb"))
             pairs = outside.join(inside, "key").where("ra <> rb AND (NOT out OR a < b)").where(alike)
             pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
             pairs = plausible(pairs.join(tried, ["a", "b"], "left_anti")).select("a", "b")
