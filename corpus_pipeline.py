@@ -48,13 +48,19 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every document at least once, small sources up to twice."""
-    return mix_sources(docs).select(docs.columns)
+    """Every document at least once, small sources up to twice, stored in the shuffled reading order."""
+    mixed = mix_sources(docs)
+    order = mixed.columns[-2:]  # epoch and place in it
+    return mixed.repartitionByRange(*order).sortWithinPartitions(*order).select(docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place, length and checksum of every document in the token files written."""
-    return document_tokens(spark, data_dir, docs)
+    """Place, length and checksum of every document in the token files written.
+
+    ``docs`` is a stored table, and its documents are written in the order in which it holds them.
+    """
+    place = docs.metadataColumn("_metadata")
+    return document_tokens(spark, data_dir, docs, order=[place["file_name"], place["row_index"]])
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -8,12 +8,12 @@ of its documents, so segments, and blocks inside them, can be read in parallel.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faresight.llm.storage import documents
@@ -131,13 +131,19 @@ def _segment(task: int, number: int, ids: pa.Array, tokens: np.ndarray, lengths:
 
 
 def write_token_files(
-    docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID, task_bytes: int = TASK_BYTES
+    docs: DataFrame,
+    path: str,
+    tokenizer: str,
+    end_id: int = END_ID,
+    task_bytes: int = TASK_BYTES,
+    order: Sequence[Column] = (),
 ) -> None:
     """Encode the whole texts of ``docs(doc_id, text)`` and write them under ``path``.
 
     ``tokenizer`` is the text of a tokenizers JSON file, so that executors need no file of their
     own. ``end_id`` closes every document; a NULL or empty text is that id alone. Rows that share a
-    ``doc_id`` are ordered by text; rows without one come first. An empty table writes no segment.
+    ``doc_id`` are ordered by text; rows without one come first. With ``order``, documents are written
+    in the order of those columns instead. An empty table writes no segment.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shipped = docs.sparkSession.sparkContext.broadcast(tokenizer)
@@ -165,10 +171,13 @@ def write_token_files(
             yield _segment(task, number, pa.concat_arrays(ids), np.concatenate(tokens), np.concatenate(lengths))
         pa.default_memory_pool().release_unused()  # the worker process lives on
 
+    keys = [column.alias(f"order_{k}") for k, column in enumerate(order)]
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *keys)
+    ranges = rows.columns[2:] or ["doc_id"]
     (
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-        .repartitionByRange(1 + total // task_bytes, "doc_id")
-        .sortWithinPartitions("doc_id", "text")
+        rows.repartitionByRange(1 + total // task_bytes, *ranges)
+        .sortWithinPartitions(*ranges, "text")
+        .select("doc_id", "text")
         .mapInArrow(segments, SEGMENT_SCHEMA)
         .write.parquet(path)
     )
@@ -226,15 +235,20 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def document_tokens(
-    spark: SparkSession, data_dir: str, docs: DataFrame | None = None, tokenizer_file: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    docs: DataFrame | None = None,
+    tokenizer_file: str | None = None,
+    order: Sequence[Column] = (),
 ) -> DataFrame:
     """Write every document's tokens to fresh files and return what the files hold.
 
+    Documents are in the order of ``order``, by default of ``doc_id``.
     ``tokenizer_file`` defaults to ``word_bpe_49k.json`` in the folder named by ``TOKENIZER_DIR``.
     """
     file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(file, encoding="utf-8") as f:
         tokenizer = f.read()
     path = run_dir(spark, "token_files")
-    write_token_files(documents(spark, data_dir) if docs is None else docs, path, tokenizer)
+    write_token_files(documents(spark, data_dir) if docs is None else docs, path, tokenizer, order=order)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

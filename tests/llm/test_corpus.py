@@ -19,6 +19,7 @@ from faresight.llm.language_crf import document_languages, fit_languages, with_l
 from faresight.llm.licences import find_licences, known_digests
 from faresight.llm.licence_texts import MIT
 from faresight.llm.source_mixing import mix_sources, temperature_mix, word_count
+from faresight.llm.storage import stored
 from faresight.llm.token_coder import CHECKPOINT_STEPS, Table, decode_block, encode_block
 from faresight.llm.token_files import read_token_files, write_token_files
 from faresight.llm.toxicity import fit_toxicity, swap_identity, with_toxicity
@@ -239,8 +240,21 @@ def test_pipeline_drops_copies_that_share_four_fifths(spark, odd):
 def test_pipeline(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES:
-        before, docs = docs, stage(spark, docs, odd).cache()
+        before, docs = docs, stored(stage(spark, docs, odd), "test_pipeline")
         assert docs.count() > 0.7 * before.count(), name
         if name != "tokens":
             assert docs.columns == before.columns
     assert docs.agg(F.sum("n_tokens") == F.max(F.col("start") + F.col("n_tokens"))).first()[0]
+
+
+def test_pipeline_writes_tokens_in_mixing_order(spark, odd):
+    rows = [(i, f"text number {i}", None, "large" if i % 5 else "small", 0) for i in range(400)]
+    docs = spark.createDataFrame(rows, DOCS)
+    wanted = [r.doc_id for r in mix_sources(docs).orderBy("epoch", "mix_order").collect()]
+    mixed = stored(corpus_pipeline.mix(spark, docs, odd), "test_pipeline")
+    written = [r.doc_id for r in corpus_pipeline.write_tokens(spark, mixed, odd).orderBy("start").collect()]
+    assert written == wanted
+    # Second readings of the small source come after all first ones, in another order.
+    assert sorted(written[:400]) == list(range(400)) != written[:400]
+    again = written[400:]
+    assert len(again) > 40 and again != [d for d in written[:400] if d in set(again)]
