@@ -3,9 +3,10 @@
 Keys and tokens are drawn at random from an encoding's alphabet, while identifiers, numbers and
 words are not. Every long unbroken string is tested for a uniform alphabet
 (chi-squared), for the number of runs above and below the middle of the alphabet, and for
-correlation between neighbours. Strings that fail are ordinary. How small a p-value must be to fail
-is set per length by the Benjamini-Hochberg rule over all strings of the corpus, so that of the
-strings set aside only a chosen share are random ones. Everything runs as DataFrame expressions.
+correlation between neighbours. Strings that fail are ordinary. Those that pass are weighed against
+ordinary writing: how much likelier is the string as a random one than as words and names? Long
+strings give more evidence than short ones. How much is needed is set per length so that, of the
+strings reported, at most a chosen share is ordinary. Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -44,7 +45,17 @@ ENCODINGS = [
     (r"^[A-Za-z]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"),
     (r"", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
 ]
+#: At most this share of the reported random strings is ordinary.
 FALSE_SHARE = 0.05
+#: A random string fails the tests with about this probability.
+MISSED = 0.001
+#: How often each letter occurs in a thousand letters of English text.
+LETTERS = {
+    "a": 82, "b": 15, "c": 28, "d": 43, "e": 127, "f": 22, "g": 20, "h": 61, "i": 70, "j": 2, "k": 8, "l": 40, "m": 24,
+    "n": 67, "o": 75, "p": 19, "q": 1, "r": 60, "s": 63, "t": 91, "u": 28, "v": 10, "w": 24, "x": 2, "y": 20, "z": 1,
+}
+#: In ordinary names, a character is of another kind (small, capital, digit, sign) than the last one this often.
+CHANGES = 0.2
 LOG_2, LOG_3 = log(2), log(3)
 
 
@@ -142,18 +153,50 @@ def randomness_tests(strings: DataFrame) -> DataFrame:
     return coded.select(*strings.columns, "n", F.least(least, zero).alias("log_p"))
 
 
-def ordinary_limits(tested: DataFrame, share: float = FALSE_SHARE) -> DataFrame:
-    """``(stratum, limit)``: strings of that length with ``log_p`` up to ``limit`` are not random.
+def random_evidence(value: Column) -> Column:
+    """Logarithm of how much likelier a string is as a random one than as ordinary writing.
 
-    The Benjamini-Hochberg rule within each half octave of length, from counts of p-values in
-    steps of a quarter on the log scale: at most 60 strata of a few hundred steps.
+    A random string draws from the narrowest encoding that holds it. Ordinary writing uses letters as
+    often as English text does and seldom changes between small letters, capitals, digits and signs.
+    For an ordinary string the ratio exceeds any ``x`` with a probability of at most ``1 / x``.
     """
-    steps = tested.groupBy("stratum", F.greatest(F.ceil(F.col("log_p") * 4), F.lit(-400)).alias("step")).count()
+    text = F.rtrim(F.translate(value, "-_", "+/"), F.lit("="))
+    size = F.lit(len(ENCODINGS[-1][1]))
+    for pattern, letters in reversed(ENCODINGS[:-1]):
+        size = F.when(text.rlike(pattern), F.lit(len(letters))).otherwise(size)
+    kinds = text
+    for pattern, kind in (("[a-z]", "a"), ("[A-Z]", "A"), ("[0-9]", "0"), ("[^a-zA-Z0-9]", "+")):
+        kinds = F.regexp_replace(kinds, pattern, kind)
+    runs = F.length(F.regexp_replace(kinds, r"(.)\1+", "$1"))
+    n, small = F.length(text), F.lower(text)
+    digits = n - F.length(F.regexp_replace(text, "[0-9]", ""))
+    signs = n - F.length(F.regexp_replace(text, "[+/=]", ""))
+    ordinary = -digits * log(10) - signs * LOG_2
+    total = sum(LETTERS.values())
+    for letter, often in LETTERS.items():
+        ordinary += (n - F.length(F.replace(small, F.lit(letter), F.lit("")))) * log(often / total)
+    changing = (runs - 1) * log(CHANGES / 3) + (n - runs) * log(1 - CHANGES) - log(4)
+    ordinary += F.when(runs > 1, changing).otherwise(0.0)
+    return -n * F.log(size) - log(len(ENCODINGS)) - ordinary
+
+
+def evidence_needed(tested: DataFrame, share: float = FALSE_SHARE) -> DataFrame:
+    """``(stratum, needed)``: strings of that length with at least this ``evidence`` are reported.
+
+    The Benjamini-Hochberg rule for likelihood ratios within each half octave of length: of ``m``
+    strings, ``k`` are reported if each is at least ``m / (share * k)`` times likelier random than
+    ordinary. It works on counts in steps of a quarter on the log scale: at most 60 strata of a few
+    hundred steps. A length at which nothing is reported has no row.
+    """
+    step = F.least(F.floor(F.col("evidence") * 4), F.lit(400)).alias("step")
+    steps = tested.groupBy("stratum", F.greatest(step, F.lit(0)).alias("step")).agg(
+        F.count("*").alias("m"), F.count_if("passed").alias("count")
+    )
     every = Window.partitionBy("stratum")
-    upto = every.orderBy("step")
-    ranked = steps.select("stratum", "step", F.sum("count").over(upto).alias("below"), F.sum("count").over(every).alias("m"))
-    passed = ranked.where(F.col("step") / 4 <= F.log(share * F.col("below") / F.col("m")))
-    return passed.groupBy("stratum").agg((F.max("step") / 4).alias("limit"))
+    above = every.orderBy(F.desc("step"))
+    ranked = steps.select("stratum", "step", F.sum("count").over(above).alias("k"), F.sum("m").over(every).alias("m"))
+    enough = ranked.where("k > 0").where(F.col("step") / 4 >= F.log(F.col("m") / (share * F.col("k"))))
+    return enough.groupBy("stratum").agg((F.min("step") / 4).alias("needed"))
 
 
 def _labelled(spans: Column, rank: int, kind: str) -> Column:
@@ -194,10 +237,14 @@ def secret_spans(docs: DataFrame, share: float = FALSE_SHARE) -> DataFrame:
         lambda m: ~F.exists("fixed", lambda f: (f["start"] < m["stop"]) & (m["start"] < f["stop"])),
     )
     tested = randomness_tests(found.select("row", F.explode(free).alias("m")).select("row", "m.start", "m.stop", "m.value"))
-    tested = stored(tested.drop("value").withColumn("stratum", F.floor(2 * F.log2("n"))), "secrets")
+    judged = tested.select(
+        "row", "start", "stop", F.floor(2 * F.log2("n")).alias("stratum"),
+        (F.col("log_p") > log(MISSED)).alias("passed"), random_evidence(F.col("value")).alias("evidence"),
+    )
+    judged = stored(judged, "secrets")
     random = (
-        tested.join(F.broadcast(ordinary_limits(tested, share)), "stratum", "left")
-        .where("limit IS NULL OR log_p > limit")
+        judged.join(F.broadcast(evidence_needed(judged, share)), "stratum")
+        .where("passed AND evidence >= needed")
         .groupBy("row")
         .agg(F.collect_list(F.struct("start", F.lit(len(PATTERNS)).alias("rank"), "stop", F.lit(RANDOM).alias("kind"))).alias("random"))
     )
