@@ -31,7 +31,7 @@ PATTERNS = [
 ]
 RANDOM = "random"
 #: Shorter strings give the tests too little to tell chance from habit.
-LEAST_RANDOM = 24
+LEAST_RANDOM = 16
 CANDIDATE = r"[A-Za-z0-9+/_=-]{%d,}"
 #: Inferred encodings: pattern of the whole string and its alphabet in order.
 ENCODINGS = [
