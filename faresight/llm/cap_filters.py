@@ -117,7 +117,7 @@ def _compared(table: pa.Table, cosine: float) -> pa.Table:
     Returns the links counted per vector, and a vector standing for those it is connected to.
     """
     ids = table.column("vec_id").to_numpy()
-    group = table.column("part").to_numpy()
+    group, copies = table.column("part").to_numpy(), table.column("copies").to_numpy()
     unit = _unit(np.array(table.column("embedding").to_pylist(), float))
     near = unit @ unit.T >= cosine
     np.fill_diagonal(near, False)
@@ -132,7 +132,7 @@ def _compared(table: pa.Table, cosine: float) -> pa.Table:
     member = np.zeros((len(ids), len(known)), np.float32)
     for i, own in enumerate(earlier):
         member[i, [known[f] for f in own]] = 1
-    links = (near & (member @ member.T == 0)).sum(axis=1)
+    links = (near & (member @ member.T == 0)) @ copies[some]
     root = np.arange(len(ids))
     while len(ids):
         low = np.minimum(root, np.where(near, root[None, :], len(ids)).min(axis=1))
@@ -159,7 +159,12 @@ def near_vectors(vectors: DataFrame, cosine: float = LEAST_COSINE, group_rows: i
         & sound & F.exists(numbers, lambda x: x != 0)
     )
     usable = usable.select(F.col("vec_id").cast("long"), "label", numbers.alias("embedding")).dropDuplicates(["vec_id"])
-    sizes = usable.groupBy(F.size("embedding")).count().collect()
+    # Equal vectors are compared as one, which stands for all its copies.
+    digests = [F.xxhash64(F.lit(seed), "label", "embedding").alias(f"digest_{seed}") for seed in (0, 1)]
+    usable = stored(usable.select("*", *digests), "cap_filters")
+    equal = [F.size("embedding").alias("size"), "digest_0", "digest_1"]
+    kinds = stored(usable.groupBy(*equal).agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")), "cap_filters")
+    sizes = kinds.groupBy("size").count().collect()
     names = vectors.select(F.col("vec_id").cast("long").alias("vec_id"))
     if not sizes:
         return names.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
@@ -184,8 +189,8 @@ def near_vectors(vectors: DataFrame, cosine: float = LEAST_COSINE, group_rows: i
                 else:
                     own = [[offset]] * len(batch)
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c) for c in ("vec_id", "label", "embedding")), pa.array(own, pa.list_(pa.int64()))],
-                    ["vec_id", "label", "embedding", "filters"],
+                    [*(batch.column(c) for c in ("vec_id", "copies", "label", "embedding")), pa.array(own, pa.list_(pa.int64()))],
+                    ["vec_id", "copies", "label", "embedding", "filters"],
                 )
 
     def compared(table: pa.Table) -> pa.Table:
@@ -193,7 +198,9 @@ def near_vectors(vectors: DataFrame, cosine: float = LEAST_COSINE, group_rows: i
 
     kind = usable.schema["label"].dataType.simpleString()
     coded = stored(
-        usable.mapInArrow(decoded, f"vec_id long, label {kind}, embedding array<double>, filters array<long>"),
+        usable.join(kinds.select(F.col("first").alias("vec_id"), "copies"), "vec_id")
+        .select("vec_id", "copies", "label", "embedding")
+        .mapInArrow(decoded, f"vec_id long, copies long, label {kind}, embedding array<double>, filters array<long>"),
         "cap_filters",
     )
     member = coded.select("vec_id", "label", F.explode("filters").alias("filter"))
@@ -214,16 +221,22 @@ def near_vectors(vectors: DataFrame, cosine: float = LEAST_COSINE, group_rows: i
     )
     links = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
     roots = connected_components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
-    return (
-        names.join(links, "vec_id", "left")
-        .join(roots.withColumnRenamed("node", "vec_id"), "vec_id", "left")
+    judged = (
+        kinds.join(links.withColumnRenamed("vec_id", "first"), "first", "left")
+        .join(roots.withColumnRenamed("node", "first"), "first", "left")
         .select(
-            "vec_id",
-            F.coalesce("n_links", F.lit(0)).alias("n_links"),
-            F.coalesce("component", "vec_id").alias("component_id"),
-            F.coalesce("component", "vec_id").eqNullSafe(F.col("vec_id")).alias("kept"),
+            "digest_0", "digest_1",
+            (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+            F.coalesce("component", "first").alias("component"),
         )
     )
+    found = usable.select("vec_id", "digest_0", "digest_1").join(judged, ["digest_0", "digest_1"])
+    return names.join(found, "vec_id", "left").select(
+        "vec_id",
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.coalesce("component", "vec_id").alias("component_id"),
+        F.coalesce("component", "vec_id").eqNullSafe(F.col("vec_id")).alias("kept"),
+    )
 
 
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

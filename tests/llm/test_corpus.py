@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from faresight.llm import cap_filters
 from faresight.llm.cap_filters import ProductCode, exceeded_by, near_vectors
 from faresight.llm.components import connected_components
 from faresight.llm.folds import held_out, training_sample
@@ -160,6 +161,23 @@ def test_near_vectors(spark, group_rows):
     assert near_vectors(table.limit(0)).count() == 0
 
 
+def test_equal_vectors_are_compared_once(spark, monkeypatch):
+    compared = cap_filters._compared
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(table, cosine):
+        seen.add(len(table))
+        return compared(table, cosine)
+
+    monkeypatch.setattr(cap_filters, "_compared", counted)
+    base = [float(x) for x in np.random.default_rng(3).normal(size=16)]
+    near = [base[0] + 0.01, *base[1:]]
+    rows = [(k, base if k % 3 else near, 0) for k in range(3000)]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), group_rows=8)
+    assert {(x.n_links, x.component_id) for x in found.collect()} == {(2999, 0)}
+    assert 0 < seen.value <= 100
+
+
 @pytest.mark.parametrize("group_rows", [1024, 8])
 def test_vectors_of_every_length_are_compared(spark, group_rows):
     r = np.random.default_rng(5)
