@@ -272,6 +272,14 @@ def typed_columns(bound: DataFrame, declared: Mapping[str, str], extra_types: Ma
     )
 
 
+def checked_count(rows: DataFrame) -> int:
+    """Number of rows of a strict read; a bad line fails it.
+
+    A bare ``count()`` selects no column, so Spark parses none and notices no bad line.
+    """
+    return rows.agg(F.count("index")).first()[0]
+
+
 def type_name_of(all_bigint: Column, all_double: Column) -> Column:
     """Inferred type name from the two aggregate flags of :func:`inferred_type`."""
     return (
