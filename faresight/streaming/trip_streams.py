@@ -1,7 +1,7 @@
 """Running aggregates and de-duplication over a stream of green trips.
 
-The trips stream is a file source over Parquet files (new files are picked up as they land,
-``maxFilesPerTrigger`` at a time); every job keeps a checkpoint, so a restart resumes from the
+The trips stream is a file source over Parquet files (new files are picked up as they land, up to
+``maxBytesPerTrigger`` at a time); every job keeps a checkpoint, so a restart resumes from the
 last committed batch. Hourly windows run in append mode behind a watermark; running totals
 without a lateness bound run in update mode into a batch-versioned sink
 (:mod:`faresight.streaming.versioned_sink`). ``trigger(availableNow=True)`` drains what has
@@ -10,6 +10,8 @@ landed and stops.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
@@ -31,7 +33,7 @@ from faresight.plans.sqltext import exact_sum as exact_sum_sql
 from faresight.session import run_dir
 from faresight.sources.tables import table_path
 from faresight.sources.text_lines import single_file_glob
-from faresight.streaming.file_source import NO_AGE_LIMIT
+from faresight.streaming.file_source import BATCH_BYTES, NO_AGE_LIMIT
 from faresight.streaming.versioned_sink import batch_writer, read_latest
 
 
@@ -47,16 +49,32 @@ class StreamPaths:
         return StreamPaths(output=f"{folder}/output", checkpoint=f"{folder}/checkpoint")
 
 
-def trip_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
+def trip_stream(spark: SparkSession, source: str, schema, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Green trips as a stream from the Parquet files at ``source`` (a folder or glob)."""
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxBytesPerTrigger", batch_bytes)
         .option("maxFileAge", NO_AGE_LIMIT)
         .parquet(source)
     )
 
 
+@contextmanager
+def state_per_slot(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in one partition per task slot at most.
+
+    Totals per date, zone or hour are few however many trips there are, while each state partition
+    costs a task and a commit in every micro-batch. A restarted stream keeps its first number.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(min(int(before), spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def run_until_drained(query) -> None:
     """Wait for an ``availableNow`` query to finish; re-raise its failure."""
     query.awaitTermination()
@@ -65,14 +83,15 @@ def run_until_drained(query) -> None:
 
 
 def _run_update(aggregate: DataFrame, paths: StreamPaths, name: str) -> None:
-    query = (
+    writer = (
         aggregate.writeStream.outputMode("update")
         .foreachBatch(batch_writer(paths.output))
         .option("checkpointLocation", paths.checkpoint)
         .queryName(name)
         .trigger(availableNow=True)
-        .start()
     )
+    with state_per_slot(aggregate.sparkSession):
+        query = writer.start()
     run_until_drained(query)
 
 
@@ -107,7 +126,9 @@ def hourly_totals(trips: DataFrame) -> DataFrame:
     )
 
 
-def run_hourly_zone_revenue(spark: SparkSession, source: str, schema, paths: StreamPaths) -> DataFrame:
+def run_hourly_zone_revenue(
+    spark: SparkSession, source: str, schema, paths: StreamPaths, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Stream hourly windows until drained; return closed windows plus the still-open tail.
 
     Closed windows are appended once each to a Parquet file sink (exactly once through its
@@ -115,16 +136,17 @@ def run_hourly_zone_revenue(spark: SparkSession, source: str, schema, paths: Str
     latest closed window; they are computed in batch from the landed files, reading only rows
     picked up from that hour on (pushed down to the scan), so every window appears once.
     """
-    query = (
-        hourly_zone_revenue(trip_stream(spark, source, schema))
+    writer = (
+        hourly_zone_revenue(trip_stream(spark, source, schema, batch_bytes))
         .writeStream.outputMode("append")
         .format("parquet")
         .option("path", paths.output)
         .option("checkpointLocation", paths.checkpoint)
         .queryName("hourly_zone_revenue")
         .trigger(availableNow=True)
-        .start()
     )
+    with state_per_slot(spark):
+        query = writer.start()
     run_until_drained(query)
     closed = spark.read.schema(HOURLY_SCHEMA).parquet(paths.output)
     last_closed = closed.agg(F.max("window_start")).first()[0]
@@ -175,9 +197,11 @@ def daily_counts(trips: DataFrame) -> DataFrame:
     )
 
 
-def run_daily_counts(spark: SparkSession, source: str, schema, paths: StreamPaths) -> DataFrame:
+def run_daily_counts(
+    spark: SparkSession, source: str, schema, paths: StreamPaths, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Run the daily count stream until drained; return the latest values."""
-    _run_update(daily_counts(trip_stream(spark, source, schema)), paths, "daily_trip_counts")
+    _run_update(daily_counts(trip_stream(spark, source, schema, batch_bytes)), paths, "daily_trip_counts")
     return read_latest(spark, paths.output, ["pickup_date"], ["trips", "revenue"])
 
 
