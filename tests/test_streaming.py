@@ -109,7 +109,7 @@ def test_hourly_windows_over_several_files_within_lateness_bound(spark, sf001, s
     paths = ts.StreamPaths.under(f"{scratch_dir}/hourly")
     got = {
         (r.window_start, r.PULocationID): r.trips
-        for r in ts.run_hourly_zone_revenue(spark, landing, spark.read.parquet(landing).schema, paths).collect()
+        for r in ts.run_hourly_zone_revenue(spark, landing, spark.read.parquet(landing).schema, paths, batch_bytes=1).collect()
     }
     pickups = table.column("lpep_pickup_datetime").to_pylist()
     zones = table.column("PULocationID").to_pylist()
@@ -167,3 +167,18 @@ def test_stream_dedupe_keeps_late_rows(spark, sf001, scratch_dir):
     out = ts.run_dedupe(spark, landing, spark.read.parquet(landing).schema, ts.StreamPaths.under(f"{scratch_dir}/d"))
     got = sorted(r.lpep_pickup_datetime for r in out.collect())
     assert got == [dt.datetime(2025, 11, 1, 0), dt.datetime(2025, 11, 10, 12), dt.datetime(2025, 11, 10, 13)]
+
+
+def test_small_files_share_a_micro_batch(spark, sf0001, scratch_dir):
+    trips = read_table(spark, sf0001, "green_trips")
+    trips.repartition(12).write.parquet(f"{scratch_dir}/landing")
+    spark.conf.set("spark.sql.shuffle.partitions", "30")
+    try:
+        paths = ts.StreamPaths.under(f"{scratch_dir}/daily")
+        counts = ts.run_daily_counts(spark, f"{scratch_dir}/landing", trips.schema, paths)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "30"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert sum(r.trips for r in counts.collect()) == trips.count()
+    assert [n for n in os.listdir(paths.output) if n.startswith("batch_id=")] == ["batch_id=0"]
+    assert len([n for n in os.listdir(f"{paths.checkpoint}/state/0") if n.isdigit()]) <= spark.sparkContext.defaultParallelism
