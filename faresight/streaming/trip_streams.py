@@ -256,24 +256,35 @@ FROM green_trips g JOIN taxi_zones z ON g.PULocationID = z.LocationID GROUP BY 1
 
 def _keep_new_rows(output: str, hours: int):
     """Write a micro-batch's distinct rows but for those kept before, within the latest hours."""
+    latest = {}  # the latest pickup kept by each micro-batch; read from the output after a restart
+
+    def folder(batch_id: int) -> str:
+        return f"{output}/batch_id={batch_id}"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        pickup = F.max("lpep_pickup_datetime")
         rows = nan_as_null(batch).distinct()
-        if batch_id:
+        if batch_id and batch_id - 1 not in latest:
             kept = spark.read.parquet(output).where(F.col("batch_id") < batch_id)
-            latest = kept.agg(F.max("lpep_pickup_datetime")).first()[0]
-            if latest is not None:
-                recent = kept.where(F.col("lpep_pickup_datetime") >= F.lit(latest - timedelta(hours=hours)))
-                recent = recent.select([F.col(c).alias(f"kept_{c}") for c in rows.columns])
-                same = [F.col(c).eqNullSafe(F.col(f"kept_{c}")) for c in rows.columns]
-                rows = rows.join(recent, reduce(and_, same), "left_anti")
-        rows.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+            latest.update(kept.groupBy("batch_id").agg(pickup).collect())
+        earlier = {k: t for k, t in latest.items() if k < batch_id and t is not None}
+        if earlier:
+            since = max(earlier.values()) - timedelta(hours=hours)
+            recent = spark.read.parquet(*[folder(k) for k, t in earlier.items() if t >= since])
+            recent = recent.where(F.col("lpep_pickup_datetime") >= F.lit(since))
+            recent = recent.select([F.col(c).alias(f"kept_{c}") for c in rows.columns])
+            same = [F.col(c).eqNullSafe(F.col(f"kept_{c}")) for c in rows.columns]
+            rows = rows.join(recent, reduce(and_, same), "left_anti")
+        rows.write.mode("overwrite").parquet(folder(batch_id))
+        latest[batch_id] = spark.read.parquet(folder(batch_id)).agg(pickup).first()[0]
 
     return process
 
 
-def run_dedupe(spark: SparkSession, source: str, schema, paths: StreamPaths, hours: int = 1) -> DataFrame:
+def run_dedupe(
+    spark: SparkSession, source: str, schema, paths: StreamPaths, hours: int = 1, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Keep each distinct trip of the stream (NaN read as NULL), however late it lands.
 
     A row is dropped if its micro-batch holds it already, or if it was kept before and was picked
@@ -281,7 +292,7 @@ def run_dedupe(spark: SparkSession, source: str, schema, paths: StreamPaths, hou
     micro-batch replaces its own folder.
     """
     query = (
-        trip_stream(spark, source, schema)
+        trip_stream(spark, source, schema, batch_bytes)
         .writeStream.foreachBatch(_keep_new_rows(paths.output, hours))
         .option("checkpointLocation", paths.checkpoint)
         .queryName("trip_dedupe")

@@ -31,7 +31,7 @@ def test_stream_dedupe_loses_no_distinct_row_of_many_files(spark, odd, scratch_d
         # Landed weeks apart, so that the first files are long past the reader's usual age limit.
         os.utime(f"{scratch_dir}/landing/{name}", (1_700_000_000 + k * 20 * 86400,) * 2)
     trips = spark.read.parquet(f"{scratch_dir}/landing")
-    kept = trip_streams.run_dedupe(spark, f"{scratch_dir}/landing", trips.schema, trip_streams.StreamPaths.under(scratch_dir))
+    kept = trip_streams.run_dedupe(spark, f"{scratch_dir}/landing", trips.schema, trip_streams.StreamPaths.under(scratch_dir), batch_bytes=1)
     expected = nan_as_null(trips).distinct()
     assert expected.exceptAll(kept.distinct()).isEmpty()
     assert kept.distinct().count() == expected.count()

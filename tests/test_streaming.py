@@ -164,7 +164,7 @@ def test_stream_dedupe_keeps_late_rows(spark, sf001, scratch_dir):
         path = f"{landing}/part_{i}.parquet"
         pq.write_table(pa.Table.from_pylist(batch, schema=schema), path)
         os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
-    out = ts.run_dedupe(spark, landing, spark.read.parquet(landing).schema, ts.StreamPaths.under(f"{scratch_dir}/d"))
+    out = ts.run_dedupe(spark, landing, spark.read.parquet(landing).schema, ts.StreamPaths.under(f"{scratch_dir}/d"), batch_bytes=1)
     got = sorted(r.lpep_pickup_datetime for r in out.collect())
     assert got == [dt.datetime(2025, 11, 1, 0), dt.datetime(2025, 11, 10, 12), dt.datetime(2025, 11, 10, 13)]
 
@@ -182,3 +182,12 @@ def test_small_files_share_a_micro_batch(spark, sf0001, scratch_dir):
     assert sum(r.trips for r in counts.collect()) == trips.count()
     assert [n for n in os.listdir(paths.output) if n.startswith("batch_id=")] == ["batch_id=0"]
     assert len([n for n in os.listdir(f"{paths.checkpoint}/state/0") if n.isdigit()]) <= spark.sparkContext.defaultParallelism
+
+
+def test_stream_dedupe_goes_on_after_a_restart(spark, sf0001, scratch_dir):
+    trips = read_table(spark, sf0001, "green_trips").orderBy("lpep_pickup_datetime").limit(50)
+    paths = ts.StreamPaths.under(f"{scratch_dir}/kept")
+    for _ in range(3):  # the same trips land again and again
+        trips.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/landing")
+        kept = ts.run_dedupe(spark, f"{scratch_dir}/landing", trips.schema, paths, hours=24 * 365, batch_bytes=1)
+        assert kept.count() == trips.distinct().count()
