@@ -73,10 +73,15 @@ def trip_id(trips: DataFrame) -> Column:
 
 
 def distinct_trips(*tables: DataFrame) -> DataFrame:
-    """``trip_id``, the common columns and ``copies``, for every distinct trip of the tables."""
+    """``trip_id``, the common columns and ``copies``, for every distinct trip of the tables.
+
+    Trips are dealt out by ranges of month, times and zones. Equal trips meet in one of these, so that
+    counting copies needs no other shuffle, and the months lie together as :func:`write_trip_facts` wants them.
+    """
     trips = tables[0]
     for more in tables[1:]:
         trips = trips.unionByName(more)
+    trips = trips.repartitionByRange("pickup_month", "pickup_datetime", "dropoff_datetime", "PULocationID", "DOLocationID")
     counted = trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("copies"))
     return counted.select(trip_id(trips).alias("trip_id"), *trips.columns, "copies")
 
@@ -84,10 +89,10 @@ def distinct_trips(*tables: DataFrame) -> DataFrame:
 def write_trip_facts(facts: DataFrame, path: str) -> DataFrame:
     """Write trips with one partition per pickup month and read them back in their own columns.
 
-    Months are brought together before writing, to avoid a file per task and month; a month with most of
-    the trips is spread over several tasks.
+    Trips as :func:`distinct_trips` returns them lie in ranges of months, so that a task writes few files and
+    a month with most of the trips is spread over several tasks.
     """
-    overwrite_partitions(facts.hint("rebalance", "pickup_month"), path, "pickup_month")
+    overwrite_partitions(facts, path, "pickup_month")
     stored = [f for f in facts.schema.fields if f.name != "pickup_month"]
     schema = StructType([*stored, StructField("pickup_month", StringType())])
     return read_partitioned(facts.sparkSession, path, schema).select(facts.columns)

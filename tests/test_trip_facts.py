@@ -86,6 +86,15 @@ def test_facts_hold_each_trip_once(spark, odd, scratch_dir):
     assert half.select(columns).exceptAll(facts.select(columns)).isEmpty()
 
 
+def test_trips_are_shuffled_once(spark, odd, scratch_dir):
+    trips = trip_facts.common_trips(read_table(spark, odd, "green_trips"), "green", "lpep")
+    facts = trip_facts.distinct_trips(trips)
+    assert facts._jdf.queryExecution().sparkPlan().toString().count("Exchange") <= 1
+    facts.collect()
+    plan = facts._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("Exchange ") == 1, plan
+
+
 def test_ids_follow_values_not_spellings(spark):
     rows = [("N", 0.0, None, 1), ("N", -0.0, float("nan"), 1), (None, 0.0, None, 1), ("", 0.0, None, 1), ("N", None, 0.0, 1), ("N", 0.0, None, None)]
     table = spark.createDataFrame(rows, "store_and_fwd_flag string, extra double, mta_tax double, VendorID long")
