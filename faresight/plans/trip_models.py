@@ -27,6 +27,9 @@ from faresight.sources.tables import read_table
 TRAIN_PERIOD = ("2025-11-01", "2025-11-22")
 TEST_PERIOD = ("2025-11-22", "2025-12-01")
 
+#: Training rows that one task holds in memory, about 0.3 kB each.
+ROWS_PER_PART = 500_000
+
 EVALUATION_SCHEMA = StructType(
     [
         StructField("train_rows", LongType()),
@@ -37,16 +40,27 @@ EVALUATION_SCHEMA = StructType(
 )
 
 
-def _evaluate(spark: SparkSession, model, train: DataFrame, test: DataFrame) -> DataFrame:
-    """One row: rows used, model MAE on test rows and MAE of the mean training label."""
+def in_even_parts(rows: DataFrame, count: int, most: int = ROWS_PER_PART) -> DataFrame:
+    """``rows`` (``count`` of them) in parts of ``most`` rows or fewer; up to ``most`` rows stay as they are.
+
+    Training keeps its rows in memory and reads a whole part in every task. The parts of a scan follow
+    the files and their row groups, so they can hold any number of rows.
+    """
+    slots = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(slots, -(-count // most))) if count > most else rows
+
+
+def _fit_and_evaluate(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Train boosted trees. One row: rows used, MAE on test rows and MAE of the mean training label."""
     stats = train.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("mean")).first()
-    scored = model.transform(test)
+    trees = GBTRegressor(lossType="absolute", maxIter=20, stepSize=0.3, maxDepth=5, seed=7)
+    scored = trees.fit(in_even_parts(train.select("features", "label"), stats["n"])).transform(test)
     errors = scored.agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(F.abs(F.col("prediction") - F.col("label"))).alias("mae"),
         F.avg(F.abs(F.lit(stats["mean"]) - F.col("label"))).alias("baseline"),
     ).first()
-    return spark.createDataFrame(
+    return train.sparkSession.createDataFrame(
         [(stats["n"], errors["n"], errors["mae"], errors["baseline"])], EVALUATION_SCHEMA
     )
 
@@ -83,10 +97,7 @@ def tip_rows(trips: DataFrame) -> DataFrame:
 
 def tip_model(trips: DataFrame) -> DataFrame:
     """Train the tip model on early-month rows; MAE on late-month rows and of the mean tip."""
-    spark = trips.sparkSession
-    train, test = split_by_pickup(tip_rows(trips), TRAIN_PERIOD, TEST_PERIOD)
-    model = GBTRegressor(lossType="absolute", maxIter=20, stepSize=0.3, maxDepth=5, seed=7).fit(train)
-    return _evaluate(spark, model, train, test)
+    return _fit_and_evaluate(*split_by_pickup(tip_rows(trips), TRAIN_PERIOD, TEST_PERIOD))
 
 
 def tip_amount_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,10 +131,7 @@ def duration_rows(trips: DataFrame) -> DataFrame:
 
 def duration_model(trips: DataFrame) -> DataFrame:
     """Train the duration model on early-month rows; MAE on late-month rows and of the mean."""
-    spark = trips.sparkSession
-    train, test = split_by_pickup(duration_rows(trips), TRAIN_PERIOD, TEST_PERIOD)
-    model = GBTRegressor(lossType="absolute", maxIter=20, stepSize=0.3, maxDepth=5, seed=7).fit(train)
-    return _evaluate(spark, model, train, test)
+    return _fit_and_evaluate(*split_by_pickup(duration_rows(trips), TRAIN_PERIOD, TEST_PERIOD))
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:

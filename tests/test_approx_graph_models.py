@@ -85,3 +85,10 @@ def test_anomalies_and_clusters(spark, sf001):
     clusters = tm.zone_demand_clusters(spark, sf001).collect()
     assert {r.cluster for r in clusters} <= set(range(5))
     assert all(abs(sum(r.hourly_share) - 1) < 1e-9 for r in clusters)
+
+
+def test_training_rows_are_dealt_into_even_parts(spark):
+    rows = spark.range(1000).repartition(1)
+    assert tm.in_even_parts(rows, 1000, most=1000).rdd.getNumPartitions() == 1
+    sizes = tm.in_even_parts(rows, 1000, most=50).rdd.glom().map(len).collect()
+    assert sum(sizes) == 1000 and max(sizes) <= 60
