@@ -1,7 +1,7 @@
 """Load yellow CSV files as they land in a folder: each file's rows exactly once.
 
-The landing folder is read as a text file stream (``maxFilesPerTrigger`` files per micro-batch,
-oldest first). Each micro-batch is processed by ``foreachBatch``:
+The landing folder is read as a text file stream (oldest files first, as many per micro-batch as
+``BATCH_BYTES`` allows). Each micro-batch is processed by ``foreachBatch``:
 
 1. lines are numbered within their files (:func:`faresight.sources.text_lines.number_lines_by_path`);
 2. files whose name an earlier batch already loaded are skipped (a loaded-files log);
@@ -26,7 +26,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from faresight.operators.csv_typing import bind_declared, file_headers
 from faresight.schemas import YELLOW_COLUMNS, yellow_type
 from faresight.sources.text_lines import number_lines_by_path
-from faresight.streaming.file_source import NO_AGE_LIMIT
+from faresight.streaming.file_source import BATCH_BYTES, NO_AGE_LIMIT
 
 DECLARED = {c: yellow_type(c) for c in YELLOW_COLUMNS}
 
@@ -117,12 +117,16 @@ def _process_batch(paths: IngestPaths, progress: IngestProgress):
     return process
 
 
-def ingest_landed(spark: SparkSession, paths: IngestPaths, max_files_per_trigger: int = 1) -> IngestProgress:
-    """Load every file that has landed and was not loaded before, then stop."""
+def ingest_landed(spark: SparkSession, paths: IngestPaths, max_files_per_trigger: int | None = None) -> IngestProgress:
+    """Load every file that has landed and was not loaded before, then stop.
+
+    A micro-batch takes up to ``max_files_per_trigger`` files if that is given, else files by their size.
+    """
     progress = IngestProgress()
+    limit = ("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else ("maxBytesPerTrigger", BATCH_BYTES)
     stream = (
         spark.readStream.format("text")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option(*limit)
         .option("maxFileAge", NO_AGE_LIMIT)
         .load(paths.landing)
         .select(

@@ -191,3 +191,14 @@ def test_stream_dedupe_goes_on_after_a_restart(spark, sf0001, scratch_dir):
         trips.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/landing")
         kept = ts.run_dedupe(spark, f"{scratch_dir}/landing", trips.schema, paths, hours=24 * 365, batch_bytes=1)
         assert kept.count() == trips.distinct().count()
+
+
+def test_small_csv_files_load_together(spark, scratch_dir):
+    # Made-up files of one trip each.
+    paths = IngestPaths.under(scratch_dir)
+    os.makedirs(paths.landing)
+    line = "1,2021-01-01 00:00:00,2021-01-01 00:10:00,1,2.5,1,N,1,2,1,5,0,0,1,0,0,6,0"
+    for k in range(5):
+        _write_lines(f"{paths.landing}/yellow_tripdata_2021-01_{k}.csv", [",".join(yl.YELLOW_COLUMNS), line])
+    assert [(b["files"], b["rows_loaded"]) for b in ingest_landed(spark, paths).batches] == [(5, 5)]
+    assert loaded_rows(spark, paths).count() == 5
