@@ -63,7 +63,7 @@ def test_runs_and_digests_of_texts(spark):
     report = run_report(docs).collect()
     assert len(report) == docs.count()
     for row in report:
-        words = (texts[row.doc_id] if row.doc_id is not None else texts[7] or "").split()
+        words = ((texts[row.doc_id] if row.doc_id is not None else texts[7]) or "").split()
         runs = reference.runs(words)
         lines = "".join(f"{a},{b},{c}\n" for a, b, c in runs)
         assert (row.n_runs, row.runs_sha256) == (len(runs), reference.sha256(lines))
