@@ -226,10 +226,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     rows = files.select("task", "segment", "doc_ids", "nulls", "lengths", "table", "blocks").mapInArrow(
         _decoded, "task int, segment int, doc_id long, before long, n_tokens long, ids binary"
     )
-    # One small row per segment of millions of tokens.
+    # One small row per segment of millions of tokens, so the documents' ids need no shuffle to meet it.
     order = Window.orderBy("task", "segment").rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select("task", "segment", F.coalesce(F.sum("n_tokens").over(order), F.lit(0)).alias("offset"))
-    return rows.join(offsets, ["task", "segment"]).select(
+    return rows.join(F.broadcast(offsets), ["task", "segment"]).select(
         "doc_id", (F.col("offset") + F.col("before")).alias("start"), "n_tokens", "ids"
     )
 

@@ -72,6 +72,20 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, scratch_dir):
     assert read_token_files(spark, f"{scratch_dir}/none").count() == 0
 
 
+def test_token_ids_are_read_without_a_shuffle(spark, scratch_dir):
+    docs = spark.createDataFrame([(k, "some words") for k in range(20)], "doc_id long, text string")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        write_token_files(docs, f"{scratch_dir}/tokens", f.read())
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")  # as for files too large to be broadcast
+    try:
+        plan = read_token_files(spark, f"{scratch_dir}/tokens")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+    assert "Exchange hashpartitioning" not in plan and "BroadcastHashJoin" in plan
+
+
 def test_mix_targets():
     tokens = np.array([1000.0, 100.0, 10.0])
     mix = temperature_mix(tokens, repeats=2)
