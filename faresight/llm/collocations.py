@@ -172,6 +172,16 @@ def _bit_table(keys: DataFrame) -> np.ndarray:
     return table
 
 
+def _partial_counts(texts: DataFrame, likely) -> DataFrame:
+    """``(lang, phrase, n)``: how often each part of ``texts(lang, text)`` holds each ``likely`` phrase.
+
+    There is one part per task slot at most. Nearly every part holds the common phrases, and a larger corpus
+    has more of those, so with parts of fixed size the rows would grow with the square of the corpus.
+    """
+    slots = texts.sparkSession.sparkContext.defaultParallelism
+    return texts.coalesce(slots).mapInArrow(partial(_counted, likely=likely), "lang string, phrase string, n long")
+
+
 def frequent_phrases(docs: DataFrame, support: int = SUPPORT) -> tuple[DataFrame, DataFrame]:
     """``(lang, phrase, n)`` of all phrases found ``support`` times, and ``(lang, words)`` of each language."""
     texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
@@ -187,8 +197,7 @@ def frequent_phrases(docs: DataFrame, support: int = SUPPORT) -> tuple[DataFrame
     short = locally_frequent()
     pairs = context.broadcast(_bit_table(short))
     likely = context.broadcast(_bit_table(short.union(locally_frequent(pairs))))
-    counted = texts.mapInArrow(partial(_counted, likely=likely), "lang string, phrase string, n long")
-    counted = counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    counted = _partial_counts(texts, likely).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     found = stored(counted.where((F.col("n") >= support) | (F.col("phrase") == "")), "collocations")
     return found.where("phrase <> ''"), found.where("phrase = ''").select("lang", F.col("n").alias("words"))
 

@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from faresight.llm.collocations import collocations, document_collocations
+from faresight.llm.collocations import TABLE_BITS, _partial_counts, collocations, document_collocations
 from faresight.llm.periodic_runs import find_runs, periodic_runs, run_report
 from faresight.llm.text_arrays import mix
 from faresight.llm.url_filters import (
@@ -83,6 +83,14 @@ def test_collocations_equal_brute_force(spark):
     assert collocations(docs.limit(0)).count() == 0
 
 
+def test_partial_phrase_counts_do_not_grow_with_the_parts_of_the_corpus(spark):
+    texts = spark.createDataFrame([("en", "one two three")] * 400, "lang string, text string").repartition(100)
+    every = spark.sparkContext.broadcast(np.full(1 << (TABLE_BITS - 6), ~np.uint64(0)))
+    rows = _partial_counts(texts, every).collect()
+    assert len(rows) <= 7 * spark.sparkContext.defaultParallelism  # six phrases and the number of words
+    assert sum(r.n for r in rows if r.phrase == "two three") == 400
+
+
 def test_collocations_of_the_corpus(spark, sf001):
     rows = spark.read.parquet(f"{sf001}/documents.parquet").select("lang", "text").collect()
     assert sorted(map(tuple, document_collocations(spark, sf001).collect())) == reference.collocations(rows, 100, 2000)
