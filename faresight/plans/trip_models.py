@@ -27,7 +27,7 @@ from faresight.sources.tables import read_table
 TRAIN_PERIOD = ("2025-11-01", "2025-11-22")
 TEST_PERIOD = ("2025-11-22", "2025-12-01")
 
-#: Training rows that one task holds in memory, about 0.3 kB each.
+#: Training rows that one task holds in memory, 0.3 to 0.4 kB each.
 ROWS_PER_PART = 500_000
 
 EVALUATION_SCHEMA = StructType(
