build_trip_fact_table: type each yellow line once

Symptom: typing the yellow CSV text took most of the job's time, far more than one pass over the lines should cost.
Evidence: the filter on bad lines was pushed below typing, so each field was parsed for the filter and again for the row; finding the ranges for the shuffle then ran all of it a second time. In the event log the two stages that did this took 373 of 480 CPU seconds.
Fix: typed lines are kept on disk until the table is written; the filter, the ranges and the shuffle read them from there. Disk holds them besides the shuffle files for that time.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2486 -> 1457 s, shuffle 2.53 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 5.69 -> 6.50 GB, longest task 75 -> 49 s, peak JVM execution memory of a task 940 -> 940 MB; at 6 GB of input CPU 10566 -> 7184 s, shuffle 15.18 -> 15.18 GB, spill 0.00 -> 0.00 GB, read 33.91 -> 38.78 GB, longest task 142 -> 98 s, peak JVM execution memory of a task 1342 -> 1242 MB; with hot keys, at 1 GB of input CPU 1788 -> 1423 s, shuffle 2.52 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 5.69 -> 6.50 GB, longest task 54 -> 48 s, peak JVM execution memory of a task 940 -> 940 MB.

@@ -170,6 +170,14 @@ def bind_declared(
     )
 
 
+def rows_to_keep(bound: DataFrame) -> DataFrame:
+    """Rows of :func:`bind_declared` without what only typing needs, for storing them (``persist``).
+
+    The header and the split fields are dropped, and only bad lines keep their text.
+    """
+    return bound.withColumn("line", F.when(F.col("is_bad"), F.col("line"))).drop("header", "fields", "width_ok")
+
+
 def _text(column: str) -> str:
     return f"_text_{column}"
 

@@ -6,13 +6,15 @@ on how a missing value or a zero was spelled, so reloading any part of the data
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from faresight.functions.missing import nan_to_null
+from faresight.operators.csv_typing import bind_declared, rows_to_keep
 from faresight.operators.relational import month_text
-from faresight.plans.yellow_loads import clean_trips
+from faresight.plans.yellow_loads import DECLARED, clean_trips
 from faresight.session import run_dir
 from faresight.sinks import overwrite_partitions, read_partitioned
 from faresight.sources.tables import read_table
@@ -99,7 +101,16 @@ def write_trip_facts(facts: DataFrame, path: str) -> DataFrame:
 
 
 def build_trip_fact_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Write all green trips and all well-formed yellow ones as one table and return it."""
-    yellow = common_trips(clean_trips(read_table(spark, data_dir, "yellow_csv_lines")), "yellow", "tpep")
-    green = common_trips(read_table(spark, data_dir, "green_trips"), "green", "lpep")
-    return write_trip_facts(distinct_trips(yellow, green), path or f"{run_dir(spark, 'trip_facts')}/trips")
+    """Write all green trips and all well-formed yellow ones as one table and return it.
+
+    Typing the yellow lines costs the most, and their rows are needed more than once: to leave out the bad
+    ones, to find the ranges of :func:`distinct_trips` and to write. So they are typed once and kept on disk.
+    """
+    lines = read_table(spark, data_dir, "yellow_csv_lines")
+    typed = rows_to_keep(bind_declared(lines, DECLARED)).persist(StorageLevel.DISK_ONLY)
+    try:
+        yellow = common_trips(clean_trips(lines, bound=typed), "yellow", "tpep")
+        green = common_trips(read_table(spark, data_dir, "green_trips"), "green", "lpep")
+        return write_trip_facts(distinct_trips(yellow, green), path or f"{run_dir(spark, 'trip_facts')}/trips")
+    finally:
+        typed.unpersist()

@@ -83,9 +83,13 @@ def typed_trips(lines: DataFrame, strict: bool = True) -> DataFrame:
     return typed_rows(lines, DECLARED, strict=strict, keep_undeclared=True)
 
 
-def clean_trips(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    """Typed declared columns of the lines that type cleanly; bad lines are skipped."""
-    bound = bind_declared(lines, DECLARED, headers=headers)
+def clean_trips(lines: DataFrame, headers: DataFrame | None = None, bound: DataFrame | None = None) -> DataFrame:
+    """Typed declared columns of the lines that type cleanly; bad lines are skipped.
+
+    ``bound`` has the lines as :func:`bind_declared` types them, if the caller has stored them.
+    """
+    if bound is None:
+        bound = bind_declared(lines, DECLARED, headers=headers)
     return bound.where(~F.col("is_bad")).select("file_name", "line_number", "index", *YELLOW_COLUMNS)
 
 

@@ -86,6 +86,20 @@ def test_facts_hold_each_trip_once(spark, odd, scratch_dir):
     assert half.select(columns).exceptAll(facts.select(columns)).isEmpty()
 
 
+def test_yellow_lines_are_typed_once(spark, odd, scratch_dir, monkeypatch):
+    plans = []
+    deal = trip_facts.distinct_trips
+
+    def seen(*tables):
+        plans.extend(t._jdf.queryExecution().optimizedPlan().toString() for t in tables)
+        return deal(*tables)
+
+    monkeypatch.setattr(trip_facts, "distinct_trips", seen)
+    trip_facts.build_trip_fact_table(spark, odd, f"{scratch_dir}/typed_once")
+    yellow, stored, typing = plans[0].partition("InMemoryRelation")
+    assert stored and "RLIKE" in typing and "RLIKE" not in yellow
+
+
 def test_trips_are_shuffled_once(spark, odd, scratch_dir):
     trips = trip_facts.common_trips(read_table(spark, odd, "green_trips"), "green", "lpep")
     facts = trip_facts.distinct_trips(trips)
