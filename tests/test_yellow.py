@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from faresight.functions.csv_text import csv_fields
+from faresight.operators import csv_typing
 from faresight.plans import yellow_loads as yl
 from faresight.schemas import MISSING_MARKER_WORDS
+from faresight.session import run_database
 from faresight.sources.tables import read_table
 from tests import brute_yellow as brute
 
@@ -43,6 +45,23 @@ def test_quarantine_and_reconciliation(spark, lines):
     assert got_counts == expected_counts
 
 
+def test_good_and_bad_lines_are_split_in_one_reading(spark, monkeypatch):
+    # Made-up lines: "a" is text in a bad line only, "b" outside a line of the wrong width is a number.
+    text = ["VendorID,a,b,empty", "1,5,7,", "x,five,8.5,NA", "2,NA,9,", "3,4,text", "1,5,7,"]
+    df = spark.createDataFrame([("made.csv", i, t) for i, t in enumerate(text)], "file_name string, line_number long, line string")
+    read, readings = csv_typing.data_rows, []
+    monkeypatch.setattr(csv_typing, "data_rows", lambda lines: readings.append(1) or read(lines))
+    database = run_database(spark, "split_test")
+    yl.split_good_and_bad(df, f"{database}.good", f"{database}.bad")
+    good = spark.table(f"{database}.good")
+    assert dict(good.dtypes) | {"a": "string", "b": "double", "empty": "double"} == dict(good.dtypes)
+    rows = [tuple(r) for r in good.select("index", "VendorID", "a", "b", "empty").orderBy("index").collect()]
+    assert rows == [(0, 1, "5", 7.0, None), (2, 2, None, 9.0, None), (4, 1, "5", 7.0, None)]
+    bad = [tuple(r) for r in spark.table(f"{database}.bad").orderBy("line_number").collect()]
+    assert bad == [("made.csv", 2, text[2], "VendorID"), ("made.csv", 4, text[4], None)]
+    assert len(readings) == 1
+
+
 def test_typed_rows_match(spark, lines):
     df, files = lines
     expected = {}
